@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.plans import reports, staging
+from rollcall.operators.matching import tagged_union
+from rollcall.plans import profiling, reports, staging
 from rollcall.sources.loader import load_sources
+from rollcall.sources.schemas import WIKI_PUBLISHERS
+from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, write_table
 
 
 def clean_characters(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +129,150 @@ def character_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def max_score_per_power(spark: SparkSession, folder: str) -> DataFrame:
     s, m = _mentions(spark, folder)
     return reports.max_score_per_power(m, s.abilities)
+
+
+# Quality and profiling jobs.
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.check_not_null(staging.clean_characters(load_sources(spark, folder).characters))
+
+
+def conflicting_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.conflicting_alignments(load_sources(spark, folder).characters)
+
+
+def conflict_details(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.conflict_details(load_sources(spark, folder).characters)
+
+
+def duplicate_base_names(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_base_names(load_sources(spark, folder).dc_data)
+
+
+def duplicate_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_status_summary(load_sources(spark, folder).dc_data)
+
+
+def name_variants(spark: SparkSession, folder: str, prefix: str = profiling.DEFAULT_NAME_PREFIX) -> DataFrame:
+    return profiling.name_variants(load_sources(spark, folder).dc_data, prefix)
+
+
+def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    _, c, a = _clean_and_totals(spark, folder)
+    return profiling.join_coverage(c, a)
+
+
+def character_match_outer(spark: SparkSession, folder: str) -> DataFrame:
+    _, c, a = _clean_and_totals(spark, folder)
+    return profiling.character_match_outer(c, a)
+
+
+def dedup_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.dedup_row_counts(load_sources(spark, folder).characters)
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.value_counts(load_sources(spark, folder).characters)
+
+
+def numeric_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.numeric_text_profile(load_sources(spark, folder).abilities)
+
+
+def power_list_parse_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the rejected ability rows to a quarantine table and returns it as read back."""
+    rejected = profiling.power_list_parse_errors(load_sources(spark, folder).abilities)
+    return write_and_read_back(rejected, target or fresh_folder(spark, "quarantine/power_lists"))
+
+
+def score_parse_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the rejected ability rows to a quarantine table and returns it as read back."""
+    rejected = profiling.score_parse_errors(load_sources(spark, folder).abilities)
+    return write_and_read_back(rejected, target or fresh_folder(spark, "quarantine/scores"))
+
+
+def repeated_source_rows(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.repeated_source_rows(s.dc_data, s.marvel_data)
+
+
+def case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.case_collisions(staging.character_appearances(s.dc_data, s.marvel_data))
+
+
+def ambiguous_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    _, c, a = _clean_and_totals(spark, folder)
+    return profiling.ambiguous_name_matches(c, a)
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_null_profile(load_sources(spark, folder).by_table())
+
+
+def cross_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.cross_source_coverage(s.characters, s.dc_data, s.marvel_data, s.abilities)
+
+
+def abilities_without_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.abilities_without_appearances(
+        staging.character_powers(s.abilities), staging.character_appearances(s.dc_data, s.marvel_data)
+    )
+
+
+def publisher_alignment_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.publisher_alignment_matrix(staging.clean_characters(load_sources(spark, folder).characters))
+
+
+def upsert_latest_pages(spark: SparkSession, target: str, batches: list[DataFrame]) -> DataFrame:
+    """Merges each batch of wiki rows into the page table at ``target``, newer scrape wins.
+
+    The merged table is checkpointed to the shared checkpoint folder before it replaces
+    ``target``, which cuts its lineage to the old table it was read from.
+    """
+    exists = False
+    for batch in batches:
+        if exists:
+            merged = profiling.merge_latest(read_table(spark, target), batch)
+        else:
+            merged = profiling.latest_versions(batch.select(*profiling.LATEST_COLUMNS))
+        write_table(merged.checkpoint(eager=True), target)
+        exists = True
+    return read_table(spark, target)
+
+
+def latest_page_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Applies the DC rows, then the Marvel rows, as two upsert batches into a page table."""
+    s = load_sources(spark, folder)
+    batches = [
+        tagged_union({WIKI_PUBLISHERS[table]: df}).select(*profiling.LATEST_COLUMNS)
+        for table, df in (("dc_data", s.dc_data), ("marvel_data", s.marvel_data))
+    ]
+    return upsert_latest_pages(spark, target or fresh_folder(spark, "latest_pages"), batches)
+
+
+def top_characters_per_universe(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.top_characters_per_universe(s.dc_data, s.marvel_data)
+
+
+def universe_counts(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.universe_counts(s.dc_data, s.marvel_data)
+
+
+def alive_status_by_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.alive_status_by_publisher(s.dc_data, s.marvel_data)
+
+
+def appearance_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return profiling.appearance_buckets(staging.character_appearances(s.dc_data, s.marvel_data))
+
+
+def power_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.power_count_distribution(load_sources(spark, folder).abilities)

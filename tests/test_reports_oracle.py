@@ -16,6 +16,7 @@ ORDERED = {
     "rerank_by_score",
     "most_common_powers",
     "top_powers_per_publisher",
+    "conflict_details",
 }
 
 
