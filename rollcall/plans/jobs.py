@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.matching import tagged_union
-from rollcall.plans import profiling, reports, staging
+from rollcall.plans import profiling, refresh, reports, staging
 from rollcall.sources.loader import load_sources
 from rollcall.sources.schemas import WIKI_PUBLISHERS
+from rollcall.sources import tables as tables_io
 from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, write_table
 
 
@@ -276,3 +277,24 @@ def appearance_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.power_count_distribution(load_sources(spark, folder).abilities)
+
+
+# Jobs that write tables.
+
+def full_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return refresh.full_refresh(spark, load_sources(spark, folder), target or fresh_folder(spark, "refresh"))
+
+
+def snapshot_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Copies the four sources and the eleven built tables to ``target``, replacing older
+    copies, and counts each copy as read back."""
+    s = load_sources(spark, folder)
+    tables = dict(s.by_table())
+    tables.update(refresh.built_tables(s))
+    return tables_io.snapshot_publish(spark, tables, target or fresh_folder(spark, "snapshot"))
+
+
+def character_catalogue_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the clean catalogue partitioned by publisher and returns it as read back."""
+    clean = staging.clean_characters(load_sources(spark, folder).characters)
+    return write_and_read_back(clean, target or fresh_folder(spark, "catalogue"), partition_by=("publisher",))
