@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.matching import tagged_union
-from rollcall.plans import profiling, refresh, reports, staging
+from rollcall.plans import entities, profiling, refresh, reports, staging
 from rollcall.sources.loader import load_sources
 from rollcall.sources.schemas import WIKI_PUBLISHERS
 from rollcall.sources import tables as tables_io
@@ -298,3 +298,33 @@ def character_catalogue_export(spark: SparkSession, folder: str, target: str | N
     """Writes the clean catalogue partitioned by publisher and returns it as read back."""
     clean = staging.clean_characters(load_sources(spark, folder).characters)
     return write_and_read_back(clean, target or fresh_folder(spark, "catalogue"), partition_by=("publisher",))
+
+
+# Entity resolution and approximate counts.
+
+def name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return entities.name_clusters(s.characters, s.dc_data, s.marvel_data, s.abilities)
+
+
+def fuzzy_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return entities.fuzzy_name_clusters(s.characters, s.abilities)
+
+
+def near_duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.near_duplicate_names(load_sources(spark, folder).characters)
+
+
+def approx_distinct_characters(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return entities.approx_distinct_characters(s.dc_data, s.marvel_data)
+
+
+def approx_appearance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return entities.approx_appearance_quantiles(staging.character_appearances(s.dc_data, s.marvel_data))
+
+
+def approx_top_powers(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.approx_top_powers(load_sources(spark, folder).abilities)
