@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators.matching import tagged_union
-from rollcall.plans import entities, profiling, refresh, reports, staging
+from rollcall.plans import entities, models, profiling, refresh, reports, staging
 from rollcall.sources.loader import load_sources
 from rollcall.sources.schemas import WIKI_PUBLISHERS
 from rollcall.sources import tables as tables_io
@@ -328,3 +328,17 @@ def approx_appearance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_powers(spark: SparkSession, folder: str) -> DataFrame:
     return entities.approx_top_powers(load_sources(spark, folder).abilities)
+
+
+# Learned views.
+
+def alignment_from_powers(spark: SparkSession, folder: str) -> DataFrame:
+    return models.alignment_from_powers(load_sources(spark, folder).abilities)
+
+
+def score_from_powers(spark: SparkSession, folder: str) -> DataFrame:
+    return models.score_from_powers(load_sources(spark, folder).abilities)
+
+
+def power_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.power_profile_clusters(load_sources(spark, folder).abilities)
