@@ -342,3 +342,7 @@ def score_from_powers(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.power_profile_clusters(load_sources(spark, folder).abilities)
+
+
+def power_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.power_cooccurrence(load_sources(spark, folder).abilities)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.lists import parse_power_list
 from rollcall.functions.names import base_name, fold_case
 from rollcall.operators.matching import join_folded, semi_join_small
 from rollcall.operators.ranking import rank_rows, sort_rows, top_k_global, top_k_per_group
@@ -261,3 +262,28 @@ def max_score_per_power(mentions: DataFrame, abilities: DataFrame) -> DataFrame:
         (-F.col("best.neg")).alias("max_score"),
         F.col("best.n").alias("top_name"),
     )
+
+
+def power_cooccurrence(abilities: DataFrame) -> DataFrame:
+    """Pairs of different powers listed in the same ability row, with the number of rows
+    holding both (repeated rows count separately, repeated powers in a list once).
+
+    Rows with the same power set are collapsed first, then each distinct set expands into
+    its pairs with JVM higher-order functions; the pairs are summed weighted by how many
+    rows hold the set.
+    """
+    sets = abilities.select(F.array_sort(F.array_distinct(parse_power_list("superpowers"))).alias("s")).where(
+        F.size("s") >= 2
+    )
+    weighted = sets.groupBy("s").agg(F.count(F.lit(1)).alias("w"))
+    pairs = F.flatten(
+        F.transform(
+            "s",
+            lambda a, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("power_a"), b.alias("power_b"))),
+        )
+    )
+    return (
+        weighted.select(F.explode(pairs).alias("p"), "w")
+        .groupBy(F.col("p.power_a").alias("power_a"), F.col("p.power_b").alias("power_b"))
+        .agg(F.sum("w").alias("n_rows"))
+    )
