@@ -74,7 +74,7 @@ def semi_join_small(items: DataFrame, small: DataFrame, key: str) -> DataFrame:
     Only for a ``small`` side whose size is bounded by construction (a top-k result);
     the semi join cannot multiply rows even when keys repeat.
     """
-    return items.join(F.broadcast(small.select(key).distinct()), key, "left_semi")
+    return items.join(F.broadcast(small.select(key).distinct()), key, "left_semi").select(*items.columns)
 
 
 def pair_counts(

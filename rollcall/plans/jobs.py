@@ -7,12 +7,18 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from rollcall.operators.matching import tagged_union
+from pyspark.sql import functions as F
+
+from rollcall.functions.lists import parse_power_list, strip_apostrophes
+from rollcall.functions.names import base_name, name_key
+from rollcall.functions.scores import map_score
+from rollcall.operators import matching
+from rollcall.operators.matching import join_folded, semi_join_small, tagged_union
+from rollcall.operators.ranking import sort_rows
 from rollcall.plans import entities, models, profiling, refresh, reports, staging
 from rollcall.sources.loader import load_sources
-from rollcall.sources.schemas import WIKI_PUBLISHERS
 from rollcall.sources import tables as tables_io
+from rollcall.sources.schemas import WIKI_PUBLISHERS
 from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, write_table
 
 
@@ -346,3 +352,132 @@ def power_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.power_cooccurrence(load_sources(spark, folder).abilities)
+
+
+# Single-operator jobs: one building block applied over whole source tables.
+
+def table_sink(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the clean catalogue as a table, replacing the old one, and reads it back."""
+    clean = staging.clean_characters(load_sources(spark, folder).characters)
+    return write_and_read_back(clean, target or fresh_folder(spark, "tables/clean_characters"))
+
+
+def view_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposes the clean catalogue under a name and scans it through SQL."""
+    clean = staging.clean_characters(load_sources(spark, folder).characters)
+    tables_io.view_scan(spark, clean, "clean_characters")
+    return spark.sql("SELECT name, alignment, publisher FROM clean_characters")
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps, computes and renames columns: ability rows as base name and raw list text."""
+    return staging.character_powers(load_sources(spark, folder).abilities)
+
+
+def tag_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Every DC wiki row with a constant column naming its publisher."""
+    return tagged_union({WIKI_PUBLISHERS["dc_data"]: load_sources(spark, folder).dc_data.select("name", "appearances")})
+
+
+def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows whose alignment is exactly 'bad' (NULL never matches)."""
+    return load_sources(spark, folder).characters.where(F.col("alignment") == F.lit(reports.VILLAIN)).select(
+        *staging.CHARACTER_KEYS
+    )
+
+
+def filter_like(spark: SparkSession, folder: str) -> DataFrame:
+    """DC rows whose name matches the pattern 'Vexmorrow%'."""
+    return load_sources(spark, folder).dc_data.where(F.col("name").like("Vexmorrow%")).select("name", "alive", "appearances")
+
+
+COMMON_POWERS_CTE_SQL = """
+WITH mentions AS (
+  SELECT explode(powers) AS superpower FROM powers_parsed
+), counts AS (
+  SELECT superpower, count(*) AS count FROM mentions GROUP BY superpower
+)
+SELECT superpower, count FROM counts ORDER BY count DESC, superpower LIMIT 5
+"""
+
+
+def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most common powers written as a chain of named subqueries in Spark SQL."""
+    abilities = load_sources(spark, folder).abilities
+    abilities.select(parse_power_list("superpowers").alias("powers")).createOrReplaceTempView("powers_parsed")
+    return spark.sql(COMMON_POWERS_CTE_SQL)
+
+
+def join_name_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (catalogue row, appearance total) pair on folded name and exact publisher."""
+    _, c, a = _clean_and_totals(spark, folder)
+    return reports.match_characters(c, a)
+
+
+def join_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (power mention, appearance total) pair on folded base name alone."""
+    s, m = _mentions(spark, folder)
+    a = staging.character_appearances(s.dc_data, s.marvel_data)
+    return join_folded(m, a.select("publisher", "character_name"), [("name", "character_name")]).select(
+        "name", "superpower", "publisher", "character_name"
+    )
+
+
+def join_top_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Power mentions of the five most common powers, by a broadcast semi join."""
+    _, m = _mentions(spark, folder)
+    return semi_join_small(m, reports.most_common_powers(m), "superpower")
+
+
+def count_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (publisher, alive status) of the wiki sources."""
+    return alive_status_by_publisher(spark, folder).select("publisher", "alive", F.col("n_rows").alias("count"))
+
+
+def sort_by_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every power with its mention count, most mentioned first."""
+    _, m = _mentions(spark, folder)
+    return sort_rows(reports.power_mention_counts(m), [("count", "desc"), ("superpower", "asc")])
+
+
+def union_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (publisher, base name) pairs over both wikis: tagged union, then distinct."""
+    s = load_sources(spark, folder)
+    dc = tagged_union({WIKI_PUBLISHERS["dc_data"]: s.dc_data.select(base_name("name").alias("character_name"))})
+    mv = tagged_union({WIKI_PUBLISHERS["marvel_data"]: s.marvel_data.select(base_name("name").alias("character_name"))})
+    return matching.union_distinct(dc, mv)
+
+
+def base_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every DC wiki name beside its base name (text before the first ' (')."""
+    return load_sources(spark, folder).dc_data.select("name", base_name("name").alias("character_name"))
+
+
+def fold_case_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Marvel wiki name beside its case-folded match key."""
+    return load_sources(spark, folder).marvel_data.select("name", name_key("name").alias("name_key"))
+
+
+def strip_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ability row's list text with all apostrophes removed."""
+    return load_sources(spark, folder).abilities.select(
+        "name", strip_apostrophes("superpowers").alias("superpowers")
+    )
+
+
+def map_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ability row's score as a number: '∞' 10000, '-' 0, integer text its value."""
+    return load_sources(spark, folder).abilities.select("name", "overall_score", map_score("overall_score").alias("score"))
+
+
+def cast_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """The integer value of every ability score that is not a sentinel; junk is an error."""
+    rows = load_sources(spark, folder).abilities.where(~F.col("overall_score").isin("∞", "-"))
+    return rows.select("name", "overall_score", map_score("overall_score").alias("score"))
+
+
+def parse_list_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ability row's list text parsed to an array (apostrophes kept)."""
+    return load_sources(spark, folder).abilities.select(
+        "name", parse_power_list("superpowers", keep_apostrophes=True).alias("powers")
+    )

@@ -17,6 +17,8 @@ ORDERED = {
     "most_common_powers",
     "top_powers_per_publisher",
     "conflict_details",
+    "sort_by_aggregate",
+    "cte_chain",
 }
 
 
