@@ -96,3 +96,16 @@ def rank_rows(df: DataFrame, rank_col: str, spec: OrderSpec) -> DataFrame:
     so it runs in one task.
     """
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_columns(spec))))
+
+
+def materialize_small(df: DataFrame, bound: int) -> DataFrame:
+    """Computes a result whose size is bounded by construction (a top-k) once, so that
+    several branches of a plan can read it without recomputing its inputs.
+
+    The rows are collected and checked against ``bound`` before they are turned back into
+    a DataFrame; a larger result is an error, never silently truncated.
+    """
+    rows = df.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"expected at most {bound} rows, got more")
+    return df.sparkSession.createDataFrame(rows, df.schema)

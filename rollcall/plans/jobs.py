@@ -293,11 +293,21 @@ def full_refresh(spark: SparkSession, folder: str, target: str | None = None) ->
 
 def snapshot_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copies the four sources and the eleven built tables to ``target``, replacing older
-    copies, and counts each copy as read back."""
+    copies, and counts each copy as read back.
+
+    The sources and staging tables are copied first; the reports are then computed from
+    the staging copies, so no staging table is computed more than once.
+    """
     s = load_sources(spark, folder)
-    tables = dict(s.by_table())
-    tables.update(refresh.built_tables(s))
-    return tables_io.snapshot_publish(spark, tables, target or fresh_folder(spark, "snapshot"))
+    root = (target or fresh_folder(spark, "snapshot")).rstrip("/")
+    first = dict(s.by_table())
+    first.update(refresh.staging_tables(s))
+    counts = tables_io.snapshot_publish(spark, first, root)
+    copied = {name: read_table(spark, f"{root}/{name}") for name in first}
+    second = refresh.report_tables(
+        copied["clean_characters"], copied["character_appearances"], copied["character_powers"], copied["hero_abilities"]
+    )
+    return counts.unionByName(tables_io.snapshot_publish(spark, second, root))
 
 
 def character_catalogue_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

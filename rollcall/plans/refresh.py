@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans import profiling, reports, staging
 from rollcall.sources.loader import Sources, load_sources
-from rollcall.sources.tables import read_table, write_table
+from rollcall.sources.tables import read_table, run_concurrently, write_table
 
 STAGING_NODES = ("clean_characters", "character_appearances", "character_powers")
 TEST_NODE = "not_null_name"
@@ -36,8 +36,12 @@ OTHER_REPORTS = ("top_powers_per_publisher", "most_common_powers", "holders_of_c
 BUILT_TABLES = STAGING_NODES + GATED_REPORTS[:4] + ("top_powers_per_publisher", "rerank_by_score") + OTHER_REPORTS[1:]
 
 
-def full_refresh(spark: SparkSession, sources: Sources, target: str) -> DataFrame:
-    """Builds every node under ``target/{node}`` and returns (node, status, row_count)."""
+def full_refresh(spark: SparkSession, sources: Sources, target: str, parallelism: int = 4) -> DataFrame:
+    """Builds every node under ``target/{node}`` and returns (node, status, row_count).
+
+    Reports that do not depend on each other are built by ``parallelism`` driver threads
+    at once.
+    """
     root = target.rstrip("/")
     status: dict[str, tuple[str, int | None]] = {}
 
@@ -55,24 +59,26 @@ def full_refresh(spark: SparkSession, sources: Sources, target: str) -> DataFram
     powers = build("character_powers", staging.character_powers(sources.abilities))
     mentions = staging.character_power_mentions(powers)
 
-    gated: dict[str, Callable[[], DataFrame]] = {
+    report_tasks: dict[str, Callable[[], DataFrame]] = {
+        "top_powers_per_publisher": lambda: reports.top_powers_per_publisher(mentions, totals),
+        "most_common_powers": lambda: reports.most_common_powers(mentions),
+    }
+    gated = {
         "top_villains_per_publisher": lambda: reports.top_villains_per_publisher(clean, totals),
         "top_heroes_per_publisher": lambda: reports.top_heroes_per_publisher(clean, totals),
         "bottom_villains_per_publisher": lambda: reports.bottom_villains_per_publisher(clean, totals),
         "bottom_heroes_per_publisher": lambda: reports.bottom_heroes_per_publisher(clean, totals),
+        "rerank_by_score": lambda: reports.rerank_by_score(clean, totals, sources.abilities),
     }
     for node, make in gated.items():
         if violations > 0:
             status[node] = ("skipped", None)
         else:
-            build(node, make())
-    build("top_powers_per_publisher", reports.top_powers_per_publisher(mentions, totals))
-    if violations > 0:
-        status["rerank_by_score"] = ("skipped", None)
-    else:
-        build("rerank_by_score", reports.rerank_by_score(clean, totals, sources.abilities))
-    common = build("most_common_powers", reports.most_common_powers(mentions))
-    build("holders_of_common_powers", reports.holders_of_common_powers(mentions, common))
+            report_tasks[node] = make
+    built = run_concurrently(
+        {node: (lambda n=node, m=make: build(n, m())) for node, make in report_tasks.items()}, parallelism
+    )
+    build("holders_of_common_powers", reports.holders_of_common_powers(mentions, built["most_common_powers"]))
 
     order = STAGING_NODES[:1] + (TEST_NODE,) + STAGING_NODES[1:] + GATED_REPORTS[:4] + (
         "top_powers_per_publisher",
@@ -82,29 +88,30 @@ def full_refresh(spark: SparkSession, sources: Sources, target: str) -> DataFram
     return spark.createDataFrame(rows, "node string, status string, row_count bigint")
 
 
-def built_tables(sources: Sources) -> dict[str, DataFrame]:
-    """The eleven tables the refresh builds, as lazy DataFrames computed from the sources
-    without the gate (for copies and comparisons)."""
-    clean = staging.clean_characters(sources.characters)
-    totals = staging.character_appearances(sources.dc_data, sources.marvel_data)
-    powers = staging.character_powers(sources.abilities)
-    mentions = staging.character_power_mentions(sources.abilities)
+def report_tables(clean: DataFrame, totals: DataFrame, powers: DataFrame, abilities: DataFrame) -> dict[str, DataFrame]:
+    """The eight reports as lazy DataFrames over the three staging tables (no gate)."""
+    mentions = staging.character_power_mentions(powers)
     common = reports.most_common_powers(mentions)
     return {
-        "clean_characters": clean,
-        "character_appearances": totals,
-        "character_powers": powers,
         "top_villains_per_publisher": reports.top_villains_per_publisher(clean, totals),
         "top_heroes_per_publisher": reports.top_heroes_per_publisher(clean, totals),
         "bottom_villains_per_publisher": reports.bottom_villains_per_publisher(clean, totals),
         "bottom_heroes_per_publisher": reports.bottom_heroes_per_publisher(clean, totals),
         "top_powers_per_publisher": reports.top_powers_per_publisher(mentions, totals),
-        "rerank_by_score": reports.rerank_by_score(clean, totals, sources.abilities),
+        "rerank_by_score": reports.rerank_by_score(clean, totals, abilities),
         "most_common_powers": common,
         "holders_of_common_powers": reports.holders_of_common_powers(mentions, common),
     }
 
 
+def staging_tables(sources: Sources) -> dict[str, DataFrame]:
+    return {
+        "clean_characters": staging.clean_characters(sources.characters),
+        "character_appearances": staging.character_appearances(sources.dc_data, sources.marvel_data),
+        "character_powers": staging.character_powers(sources.abilities),
+    }
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 2:
         print("usage: rollcall.plans.refresh SOURCE_FOLDER TARGET_FOLDER", file=sys.stderr)

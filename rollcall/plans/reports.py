@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from rollcall.functions.lists import parse_power_list
 from rollcall.functions.names import base_name, fold_case
 from rollcall.operators.matching import join_folded, semi_join_small
-from rollcall.operators.ranking import rank_rows, sort_rows, top_k_global, top_k_per_group
+from rollcall.operators.ranking import materialize_small, rank_rows, sort_rows, top_k_global, top_k_per_group
 from rollcall.plans.staging import mean_score_by_base_name
 
 VILLAIN = "bad"
+# Upper bound on a set of common powers (a top-k result) that is computed once and broadcast.
+MAX_COMMON_POWERS = 1000
 HERO = "good"
 
 
@@ -95,7 +97,7 @@ def rerank_by_score(clean: DataFrame, appearances: DataFrame, abilities: DataFra
     The cut comes before the scores, so a high score outside the k never enters. The score
     join is exact and case-sensitive on the base name.
     """
-    top = top_characters_overall(clean, appearances, k)
+    top = materialize_small(top_characters_overall(clean, appearances, k), k)
     scores = scores_for_names(abilities, top)
     scored = top.join(scores, "name", "left").select("name", "publisher", "appearances", "overall_score")
     return sort_rows(scored, [("overall_score", "desc"), ("appearances", "desc"), ("name", "asc"), ("publisher", "asc")])
@@ -109,7 +111,7 @@ def hero_villain_rerank(clean: DataFrame, appearances: DataFrame, abilities: Dat
         top_k_global(matches.where(F.col("alignment") == F.lit(a)), "appearances", k, ties=["name", "publisher"])
         for a in (HERO, VILLAIN)
     ]
-    kept = parts[0].unionByName(parts[1])
+    kept = materialize_small(parts[0].unionByName(parts[1]), 2 * k)
     scores = scores_for_names(abilities, kept)
     scored = kept.join(scores, "name", "left")
     ranked = rank_rows(
@@ -170,7 +172,7 @@ def holders_of_common_powers(mentions: DataFrame, common: DataFrame, mentions_wa
 
 def true_power_holders(mentions: DataFrame, common: DataFrame) -> DataFrame:
     """Base names holding every one of the common powers, counting distinct powers."""
-    wanted = common.select("superpower").distinct()
+    wanted = materialize_small(common.select("superpower").distinct(), MAX_COMMON_POWERS)
     n_wanted = wanted.count()
     hits = semi_join_small(mentions, wanted, "superpower")
     return (

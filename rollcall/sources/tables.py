@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -62,12 +63,31 @@ def view_scan(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def snapshot_publish(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], parallelism: int = 4) -> dict[str, object]:
+    """Runs independent Spark actions from a few driver threads, so that several small
+    tables keep the cluster busy at once. Results are keyed like ``tasks``; the first
+    failure is raised."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def copy_table(spark: SparkSession, df: DataFrame, path: str) -> int:
+    """Writes ``df`` to ``path`` (replacing it) and counts the rows of the copy."""
+    write_table(df, path)
+    return read_table(spark, path).count()
+
+
+def snapshot_publish(
+    spark: SparkSession, tables: Mapping[str, DataFrame], target: str, parallelism: int = 4
+) -> DataFrame:
     """Copies every table to ``{target}/{name}``, replacing an older copy, and reports
     (table_name, row_count) counted from each copy as read back."""
-    rows = []
-    for name, df in tables.items():
-        path = f"{target.rstrip('/')}/{name}"
-        write_table(df, path)
-        rows.append((name, read_table(spark, path).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    root = target.rstrip("/")
+    counts = run_concurrently(
+        {name: (lambda df=df, name=name: copy_table(spark, df, f"{root}/{name}")) for name, df in tables.items()},
+        parallelism,
+    )
+    return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, row_count bigint")

@@ -85,6 +85,13 @@ def test_snapshot_publish_copies_fifteen_tables(spark, sf0001, scratch_dir):
         assert out[name] == df.count()
         copy = read_table(spark, f"{target}/{name}")
         assert copy.schema == df.schema
+    direct = refresh.staging_tables(s)
+    direct.update(refresh.report_tables(direct["clean_characters"], direct["character_appearances"],
+                                        direct["character_powers"], s.abilities))
+    assert set(out) == set(s.by_table()) | set(direct)
+    for name, df in direct.items():
+        assert _multiset(read_table(spark, f"{target}/{name}")) == _multiset(df)
+        assert out[name] == df.count()
     again = {r.table_name: r.row_count for r in jobs.snapshot_publish(spark, sf0001, target).collect()}
     assert again == out
 
