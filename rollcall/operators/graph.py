@@ -26,7 +26,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", "label").groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+    own = nodes.select("node", "label").groupBy("node").agg(F.min("label").alias("label"))
+    # Only nodes with an edge take part in the rounds; an isolated node is its own component.
+    linked = both.select(F.col("src").alias("node")).distinct()
+    labels = linked.join(own, "node", "left").checkpoint(eager=True)
     frontier = labels.where(F.col("label").isNotNull())
     for _ in range(max_rounds):
         offers = (
@@ -36,16 +39,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         )
         current = labels.withColumnRenamed("label", "old")
         improved = (
-            offers.join(current, "node", "left")
+            offers.join(current, "node")
             .where(F.col("old").isNull() | (F.col("offer") < F.col("old")))
             .select("node", F.col("offer").alias("label"))
             .checkpoint(eager=True)
         )
         if improved.isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
+            final = labels.select("node", F.col("label").alias("component"))
+            isolated = own.join(linked, "node", "left_anti").select("node", F.col("label").alias("component"))
+            return final.unionByName(isolated)
         upd = improved.withColumnRenamed("label", "new")
         labels = (
-            labels.join(upd, "node", "full_outer")
+            labels.join(upd, "node", "left")
             .select("node", F.coalesce(F.col("new"), F.col("label")).alias("label"))
             .checkpoint(eager=True)
         )
