@@ -108,3 +108,58 @@ def jaccard_self_join(names: DataFrame, threshold: float = 0.8, col: str = "name
         .where(F.col("i") * den >= F.col("u") * num)
     )
     return verified.select("name_a", "name_b", (F.col("i") / F.col("u")).cast("double").alias("similarity"))
+
+
+def _ranked_prefix(sets: DataFrame, freq: DataFrame, num: int, den: int) -> DataFrame:
+    tokens = sets.select("id", "len", F.explode("g").alias("tok"))
+    ranked = tokens.join(freq, "tok").withColumn(
+        "r", F.row_number().over(Window.partitionBy("id").orderBy("df", "tok"))
+    )
+    need = F.expr(f"CAST((len * {num} + {den - 1}) DIV {den} AS INT)")
+    return ranked.where(F.col("r") <= F.col("len") - need + 1).select("tok", "id", "len")
+
+
+def jaccard_join(
+    left: DataFrame, right: DataFrame, threshold: float, text: str = "text", block: str | None = None
+) -> DataFrame:
+    """All (left row, right row) pairs whose ``text`` trigram sets have Jaccard >= threshold,
+    within equal ``block`` values when given. Each side needs an ``id`` column; output
+    ``left_id, right_id, similarity``. Exact, by prefix filtering and verification."""
+    t = Fraction(threshold).limit_denominator(1000)
+    num, den = t.numerator, t.denominator
+    blk = [block] if block else []
+
+    def prepare(df):
+        return (
+            df.select("id", *blk, trigrams(text).alias("g"))
+            .where(F.size("g") > 0)
+            .withColumn("len", F.size("g"))
+        )
+
+    ls, rs = prepare(left), prepare(right)
+    freq = (
+        ls.select(F.explode("g").alias("tok"))
+        .unionByName(rs.select(F.explode("g").alias("tok")))
+        .groupBy("tok")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
+    lp = _ranked_prefix(ls, freq, num, den).select("tok", F.col("id").alias("left_id"), F.col("len").alias("la"))
+    rp = _ranked_prefix(rs, freq, num, den).select("tok", F.col("id").alias("right_id"), F.col("len").alias("lb"))
+    cand = (
+        lp.join(rp, "tok")
+        .where((F.col("lb") * den >= F.col("la") * num) & (F.col("la") * den >= F.col("lb") * num))
+        .select("left_id", "right_id")
+        .distinct()
+    )
+    lg = ls.select(F.col("id").alias("left_id"), F.col("g").alias("ga"), *[F.col(b).alias("__lb") for b in blk])
+    rg = rs.select(F.col("id").alias("right_id"), F.col("g").alias("gb"), *[F.col(b).alias("__rb") for b in blk])
+    joined = cand.join(lg, "left_id").join(rg, "right_id")
+    if block:
+        joined = joined.where(F.col("__lb") == F.col("__rb"))
+    verified = joined.select(
+        "left_id",
+        "right_id",
+        F.size(F.array_intersect("ga", "gb")).alias("i"),
+        F.size(F.array_union("ga", "gb")).alias("u"),
+    ).where(F.col("i") * den >= F.col("u") * num)
+    return verified.select("left_id", "right_id", (F.col("i") / F.col("u")).cast("double").alias("similarity"))

@@ -491,3 +491,8 @@ def parse_list_column(spark: SparkSession, folder: str) -> DataFrame:
     return load_sources(spark, folder).abilities.select(
         "name", parse_power_list("superpowers", keep_apostrophes=True).alias("powers")
     )
+
+
+def learned_name_matching(spark: SparkSession, folder: str) -> DataFrame:
+    _, c, a = _clean_and_totals(spark, folder)
+    return models.learned_name_matching(c, a)

@@ -169,3 +169,44 @@ def test_approx_top_powers_within_bounds(spark, odd):
     for p, c in counts.items():
         if c > tenth + 0.002 * total:
             assert p in got
+
+
+def test_two_sided_jaccard_join_is_exact(spark, odd):
+    from rollcall.operators.similarity import jaccard_join
+
+    _, left = duck_rows(odd, "SELECT DISTINCT lower(name) FROM character_info WHERE name IS NOT NULL")
+    _, right = duck_rows(odd, "SELECT DISTINCT lower(split_part(name, ' (', 1)) FROM hero_abilities")
+    left = sorted(x[0] for x in left)
+    right = sorted(x[0] for x in right)
+    ldf = spark.createDataFrame([(i, t) for i, t in enumerate(left)], "id long, text string")
+    rdf = spark.createDataFrame([(i, t) for i, t in enumerate(right)], "id long, text string")
+    got = {(left[r.left_id], right[r.right_id]) for r in jaccard_join(ldf, rdf, 0.6).collect()}
+    grams_r = {b: _trigrams(b) for b in right}
+    expected = set()
+    for a in left:
+        ga = _trigrams(a)
+        if not ga:
+            continue
+        for b, gb in grams_r.items():
+            if gb and 5 * len(ga & gb) >= 3 * len(ga | gb):
+                expected.add((a, b))
+    assert got == expected
+
+
+def test_learned_matching_keeps_exact_matches_and_finds_more(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from rollcall.plans import reports
+
+    out = jobs.learned_name_matching(spark, sf001).cache()
+    assert out.where(~F.col("exact_match")).count() > 0
+    assert out.where((F.col("match_probability") < 0.5) | (F.col("match_probability") > 1)).count() == 0
+    _, c, a = jobs._clean_and_totals(spark, sf001)
+    exact = (
+        reports.match_characters(c, a)
+        .where(F.char_length(F.trim("name")) >= 3)
+        .select("name", "publisher", "character_name")
+        .distinct()
+    )
+    found = out.where("exact_match").select("name", "publisher", "character_name")
+    assert exact.exceptAll(found).count() == 0
