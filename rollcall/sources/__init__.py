@@ -1,4 +1,4 @@
-"""Source contracts, loading, CSV ingestion and table sinks."""
+"""Declared source schemas, loading, CSV ingestion and table sinks."""
 
 from rollcall.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, conform
 from rollcall.sources.loader import Sources, load_sources
