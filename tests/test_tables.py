@@ -106,3 +106,33 @@ def test_catalogue_export_is_partitioned_by_publisher(spark, odd, scratch_dir):
     assert len(folders) == clean.select("publisher").distinct().count()
     jobs.character_catalogue_export(spark, odd, target)
     assert _multiset(read_table(spark, target, back.schema)) == _multiset(clean)
+
+
+def test_page_upserts_are_order_free_and_idempotent(spark, odd, scratch_dir):
+    from rollcall.operators.matching import tagged_union
+    from rollcall.plans import profiling
+
+    s = load_sources(spark, odd)
+    dc = tagged_union({"DC Comics": s.dc_data}).select(*profiling.LATEST_COLUMNS)
+    mv = tagged_union({"Marvel Comics": s.marvel_data}).select(*profiling.LATEST_COLUMNS)
+    late = dc.where(F.col("page_id") % 3 == 0)
+    forward = jobs.upsert_latest_pages(spark, f"{scratch_dir}/a", [dc, mv, late, dc])
+    backward = jobs.upsert_latest_pages(spark, f"{scratch_dir}/b", [late, mv, dc])
+    whole = profiling.latest_page_versions(s.dc_data, s.marvel_data)
+    assert _multiset(forward) == _multiset(backward) == _multiset(whole)
+    assert whole.count() == whole.select("publisher", "page_id").distinct().count()
+
+
+def test_column_null_profile_counts_every_column(spark, odd):
+    from tests.oracle import duck_rows
+
+    got = {(r.source, r.column_name): (r.n_rows, r.n_null) for r in jobs.column_null_profile(spark, odd).collect()}
+    expected = {}
+    for table, schema in SOURCE_SCHEMAS.items():
+        cols = [f.name for f in schema.fields]
+        exprs = ", ".join(f'count(*) - count("{c}")' for c in cols)
+        _, rows = duck_rows(odd, f"SELECT count(*), {exprs} FROM {table}")
+        n, *nulls = rows[0]
+        for c, k in zip(cols, nulls):
+            expected[(table, c)] = (n, k)
+    assert got == expected
