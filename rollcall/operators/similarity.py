@@ -7,7 +7,9 @@
 - Trigram-set Jaccard similarity, by prefix filtering (Chaudhuri et al. 2006; Vernica et
   al. 2010): order trigrams by rarity; two sets with Jaccard >= t must share a token among
   the first |x| - ceil(t|x|) + 1 of each, so candidates come from an equi-join on those
-  prefix tokens, and every candidate is then verified exactly.
+  prefix tokens. The positional filter of PPJoin (Xiao et al. 2008) then drops token
+  matches that leave too few tokens for the required overlap, and every remaining
+  candidate is verified exactly.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.sources.tables import shared_work_root
+
 
 def deletion_variants(names: DataFrame, col: str = "name") -> DataFrame:
     """``(name, pos, variant)``: the text with code point ``pos`` (1-based) removed."""
@@ -58,108 +62,103 @@ def trigrams(c) -> F.Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(n, i, 3)))
 
 
-def jaccard_self_join(names: DataFrame, threshold: float = 0.8, col: str = "name") -> DataFrame:
-    """All pairs a < b of distinct names whose trigram sets have Jaccard >= ``threshold``.
+def _ratio(threshold: float) -> tuple[int, int]:
+    t = Fraction(threshold).limit_denominator(1000)
+    return t.numerator, t.denominator
+
 
-    Output: ``name_a, name_b, similarity``. Exact: prefix filtering loses no pair and
-    every candidate is verified with integer arithmetic.
+def _token_sets(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
+    """``(id, *keys, g, len)``: each row's distinct trigrams; rows without any are dropped.
+
+    The sets feed the token frequencies, the prefixes and the verification, so they are
+    checkpointed to the shared folder once instead of recomputing their inputs three times.
     """
-    t = Fraction(threshold).limit_denominator(1000)
-    num, den = t.numerator, t.denominator
-    sets = (
-        names.select(F.col(col).alias("name"))
-        .where(F.col("name").isNotNull())
-        .distinct()
-        .select("name", trigrams("name").alias("g"))
-        .where(F.size("g") > 0)
-        .select("name", "g", F.size("g").alias("len"))
-    )
-    tokens = sets.select("name", "len", F.explode("g").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    shared_work_root(df.sparkSession)
+    sets = df.select("id", *keys, trigrams(text).alias("g")).where(F.size("g") > 0).withColumn("len", F.size("g"))
+    return sets.checkpoint(eager=True)
+
+
+def _probe_prefix(sets: DataFrame, freq: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
+    """``(tok, *keys, id, len, pos)``: the first ``len - ceil(t * len) + 1`` tokens of each
+    set in rarity order (document frequency, then text), with their 1-based position."""
+    tokens = sets.select("id", *keys, "len", F.explode("g").alias("tok"))
     ranked = tokens.join(freq, "tok").withColumn(
-        "r", F.row_number().over(Window.partitionBy("name").orderBy("df", "tok"))
+        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "tok"))
     )
-    # prefix length |x| - ceil(t|x|) + 1, with ceil(num*len/den) in integers.
     need = F.expr(f"CAST((len * {num} + {den - 1}) DIV {den} AS INT)")
-    prefix = ranked.where(F.col("r") <= F.col("len") - need + 1).select("tok", "name", "len")
-    left = prefix.select("tok", F.col("name").alias("name_a"), F.col("len").alias("la"))
-    right = prefix.select("tok", F.col("name").alias("name_b"), F.col("len").alias("lb"))
-    cand = (
-        left.join(right, "tok")
-        .where(
-            (F.col("name_a") < F.col("name_b"))
-            & (F.col("lb") * den >= F.col("la") * num)
-            & (F.col("la") * den >= F.col("lb") * num)
-        )
-        .select("name_a", "name_b")
+    return ranked.where(F.col("pos") <= F.col("len") - need + 1).select("tok", *keys, "id", "len", "pos")
+
+
+def _candidates(lp: DataFrame, rp: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
+    """Distinct ``(left_id, right_id)`` pairs sharing a prefix token and a block, after the
+    length filter and the positional filter.
+
+    Positional filter: with tokens in one global order, every shared token of a pair lies
+    at or after its first shared prefix token, so the overlap is at most
+    ``min(la - pa, lb - pb) + 1`` there; a pair needs an overlap of at least
+    ``ceil(t * (la + lb) / (1 + t))``. The row of the first shared token therefore passes
+    for every true pair, and rows that fail can be dropped without losing one.
+    """
+    left = lp.select("tok", *keys, F.col("id").alias("left_id"), F.col("len").alias("la"), F.col("pos").alias("pa"))
+    right = rp.select("tok", *keys, F.col("id").alias("right_id"), F.col("len").alias("lb"), F.col("pos").alias("pb"))
+    la, lb, pa, pb = (F.col(c) for c in ("la", "lb", "pa", "pb"))
+    need = F.expr(f"CAST(((la + lb) * {num} + {num + den - 1}) DIV {num + den} AS INT)")
+    return (
+        left.join(right, ["tok", *keys])
+        .where((lb * den >= la * num) & (la * den >= lb * num) & (F.least(la - pa, lb - pb) + 1 >= need))
+        .select("left_id", "right_id")
         .distinct()
     )
-    ga = sets.select(F.col("name").alias("name_a"), F.col("g").alias("ga"))
-    gb = sets.select(F.col("name").alias("name_b"), F.col("g").alias("gb"))
-    verified = (
-        cand.join(ga, "name_a")
-        .join(gb, "name_b")
-        .select(
-            "name_a",
-            "name_b",
-            F.size(F.array_intersect("ga", "gb")).alias("i"),
-            F.size(F.array_union("ga", "gb")).alias("u"),
-        )
-        .where(F.col("i") * den >= F.col("u") * num)
+
+
+def _verified(cand: DataFrame, ls: DataFrame, rs: DataFrame, num: int, den: int) -> DataFrame:
+    """Exact Jaccard of each candidate pair, kept when at least ``num / den``."""
+    ga = ls.select(F.col("id").alias("left_id"), F.col("g").alias("ga"))
+    gb = rs.select(F.col("id").alias("right_id"), F.col("g").alias("gb"))
+    sized = cand.join(ga, "left_id").join(gb, "right_id").select(
+        "left_id",
+        "right_id",
+        F.size(F.array_intersect("ga", "gb")).alias("i"),
+        F.size(F.array_union("ga", "gb")).alias("u"),
+    )
+    return sized.where(F.col("i") * den >= F.col("u") * num).select(
+        "left_id", "right_id", (F.col("i") / F.col("u")).cast("double").alias("similarity")
     )
-    return verified.select("name_a", "name_b", (F.col("i") / F.col("u")).cast("double").alias("similarity"))
 
 
-def _ranked_prefix(sets: DataFrame, freq: DataFrame, num: int, den: int) -> DataFrame:
-    tokens = sets.select("id", "len", F.explode("g").alias("tok"))
-    ranked = tokens.join(freq, "tok").withColumn(
-        "r", F.row_number().over(Window.partitionBy("id").orderBy("df", "tok"))
+def jaccard_self_join(names: DataFrame, threshold: float = 0.8, col: str = "name") -> DataFrame:
+    """All pairs a < b of distinct names whose trigram sets have Jaccard >= ``threshold``.
+
+    Output: ``name_a, name_b, similarity``. Exact: prefix and positional filtering lose no
+    pair and every candidate is verified with integer arithmetic.
+    """
+    num, den = _ratio(threshold)
+    distinct = names.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
+    sets = _token_sets(distinct, "id", [])
+    freq = sets.select(F.explode("g").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    prefix = _probe_prefix(sets, freq, [], num, den)
+    cand = _candidates(prefix, prefix, [], num, den).where(F.col("left_id") < F.col("right_id"))
+    return _verified(cand, sets, sets, num, den).select(
+        F.col("left_id").alias("name_a"), F.col("right_id").alias("name_b"), "similarity"
     )
-    need = F.expr(f"CAST((len * {num} + {den - 1}) DIV {den} AS INT)")
-    return ranked.where(F.col("r") <= F.col("len") - need + 1).select("tok", "id", "len")
 
 
 def jaccard_join(
     left: DataFrame, right: DataFrame, threshold: float, text: str = "text", block: str | None = None
 ) -> DataFrame:
     """All (left row, right row) pairs whose ``text`` trigram sets have Jaccard >= threshold,
-    within equal ``block`` values when given. Each side needs an ``id`` column; output
-    ``left_id, right_id, similarity``. Exact, by prefix filtering and verification."""
-    t = Fraction(threshold).limit_denominator(1000)
-    num, den = t.numerator, t.denominator
-    blk = [block] if block else []
-
-    def prepare(df):
-        return (
-            df.select("id", *blk, trigrams(text).alias("g"))
-            .where(F.size("g") > 0)
-            .withColumn("len", F.size("g"))
-        )
-
-    ls, rs = prepare(left), prepare(right)
+    within equal non-NULL ``block`` values when given. Each side needs an ``id`` column;
+    output ``left_id, right_id, similarity``. Exact, by prefix and positional filtering
+    and verification; the block is part of the candidate join key, so pairs across blocks
+    are never formed."""
+    num, den = _ratio(threshold)
+    keys = [block] if block else []
+    ls, rs = _token_sets(left, text, keys), _token_sets(right, text, keys)
     freq = (
         ls.select(F.explode("g").alias("tok"))
         .unionByName(rs.select(F.explode("g").alias("tok")))
         .groupBy("tok")
         .agg(F.count(F.lit(1)).alias("df"))
     )
-    lp = _ranked_prefix(ls, freq, num, den).select("tok", F.col("id").alias("left_id"), F.col("len").alias("la"))
-    rp = _ranked_prefix(rs, freq, num, den).select("tok", F.col("id").alias("right_id"), F.col("len").alias("lb"))
-    cand = (
-        lp.join(rp, "tok")
-        .where((F.col("lb") * den >= F.col("la") * num) & (F.col("la") * den >= F.col("lb") * num))
-        .select("left_id", "right_id")
-        .distinct()
-    )
-    lg = ls.select(F.col("id").alias("left_id"), F.col("g").alias("ga"), *[F.col(b).alias("__lb") for b in blk])
-    rg = rs.select(F.col("id").alias("right_id"), F.col("g").alias("gb"), *[F.col(b).alias("__rb") for b in blk])
-    joined = cand.join(lg, "left_id").join(rg, "right_id")
-    if block:
-        joined = joined.where(F.col("__lb") == F.col("__rb"))
-    verified = joined.select(
-        "left_id",
-        "right_id",
-        F.size(F.array_intersect("ga", "gb")).alias("i"),
-        F.size(F.array_union("ga", "gb")).alias("u"),
-    ).where(F.col("i") * den >= F.col("u") * num)
-    return verified.select("left_id", "right_id", (F.col("i") / F.col("u")).cast("double").alias("similarity"))
+    cand = _candidates(_probe_prefix(ls, freq, keys, num, den), _probe_prefix(rs, freq, keys, num, den), keys, num, den)
+    return _verified(cand, ls, rs, num, den)

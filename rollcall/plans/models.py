@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.lists import parse_power_list
 from rollcall.functions.scores import is_integer_text, map_score
 from rollcall.operators.learning import STATS, feature_stages, fit, with_missing_flags
+from rollcall.sources.tables import shared_work_root
 
 ALIGNMENT_LABELS = ("Good", "Bad", "Neutral")
 SEED = 7
@@ -120,7 +121,8 @@ def learned_name_matching(clean: DataFrame, appearances: DataFrame, threshold: f
     as the same character, including pairs that exact case-folded equality misses.
 
     Candidates: every pair, within a publisher, whose normalised names have trigram
-    Jaccard similarity of at least 0.5 (an exact prefix-filtered join, not all pairs).
+    Jaccard similarity of at least 0.5 (an exact prefix- and position-filtered join
+    blocked by publisher, not all pairs).
     Training labels: a candidate is positive when the folded names are exactly equal, the
     rule the reports use. The model sees only similarity features (trigram similarity,
     edit distance and length difference of the normalised names, equality of the
@@ -148,6 +150,9 @@ def learned_name_matching(clean: DataFrame, appearances: DataFrame, threshold: f
         .withColumn("id", F.xxhash64("character_name", "publisher"))
         .withColumn("text", _normalised("character_name"))
     )
+    # Both name tables are read by the similarity join and again to label its pairs.
+    shared_work_root(clean.sparkSession)
+    left, right = left.checkpoint(eager=True), right.checkpoint(eager=True)
     pairs = jaccard_join(left, right, MATCH_CANDIDATE_THRESHOLD, block="publisher")
     l = left.select(F.col("id").alias("left_id"), "name", "publisher", F.col("text").alias("ta"))
     r = right.select(F.col("id").alias("right_id"), "character_name", F.col("publisher").alias("rp"), F.col("text").alias("tb"))
@@ -163,6 +168,9 @@ def learned_name_matching(clean: DataFrame, appearances: DataFrame, threshold: f
         (F.col("ta") == F.col("tb")).cast("double").alias("same_norm"),
         (F.substring_index("ta", " ", 1) == F.substring_index("tb", " ", 1)).cast("double").alias("same_first"),
     ).withColumn("label", F.col("exact_match").cast("double"))
+    # Fitting passes over the candidates several times and scoring once more; checkpointing
+    # to the shared folder computes the similarity join once and cuts its lineage.
+    features = features.checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=["similarity", "edit", "len_diff", "same_norm", "same_first"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     model = fit(features, [assembler, lr])

@@ -193,6 +193,49 @@ def test_two_sided_jaccard_join_is_exact(spark, odd):
     assert got == expected
 
 
+def _brute_jaccard(a, b, num, den):
+    ga, gb = _trigrams(a), _trigrams(b)
+    return bool(ga) and bool(gb) and den * len(ga & gb) >= num * len(ga | gb)
+
+
+def test_blocked_jaccard_join_matches_brute_force(spark):
+    from rollcall.operators.similarity import jaccard_join
+
+    # Small made-up rows: near spellings across and within blocks, short and empty text,
+    # a NULL block, and text repeated under different ids.
+    left = [
+        (1, "spider man", "A"), (2, "spider-man", "A"), (3, "spiderman", "B"), (4, "iron man", "A"),
+        (5, "ab", "A"), (6, "", "A"), (7, "spider man", None), (8, "batman", "B"), (9, "bat man", "B"),
+        (10, "spider man", "A"),
+    ]
+    right = [
+        (1, "spider man", "A"), (2, "spidey man", "A"), (3, "spider man", "B"), (4, "iron mans", "A"),
+        (5, "abc", "A"), (6, "batmen", "B"), (7, "bat man", None), (8, "the bat man", "B"),
+    ]
+    ldf = spark.createDataFrame(left, "id long, text string, blk string")
+    rdf = spark.createDataFrame(right, "id long, text string, blk string")
+    for num, den in ((1, 2), (3, 5), (4, 5)):
+        got = {(r.left_id, r.right_id) for r in jaccard_join(ldf, rdf, num / den, block="blk").collect()}
+        expected = {
+            (li, ri)
+            for li, lt, lb in left
+            for ri, rt, rb in right
+            if lb is not None and lb == rb and _brute_jaccard(lt, rt, num, den)
+        }
+        assert got == expected
+
+
+def test_jaccard_self_join_matches_brute_force_at_low_threshold(spark, odd):
+    from rollcall.operators.similarity import jaccard_self_join
+
+    _, rows = duck_rows(odd, "SELECT DISTINCT lower(name) FROM character_info WHERE name IS NOT NULL")
+    names = sorted({x[0] for x in rows})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {(r.name_a, r.name_b) for r in jaccard_self_join(df, 0.5).collect()}
+    expected = {(a, b) for i, a in enumerate(names) for b in names[i + 1:] if _brute_jaccard(a, b, 1, 2)}
+    assert got == expected
+
+
 def test_learned_matching_keeps_exact_matches_and_finds_more(spark, sf001):
     from pyspark.sql import functions as F
 
