@@ -29,7 +29,10 @@ def _prepared(abilities: DataFrame) -> DataFrame:
         map_score("overall_score").cast("double").alias("score_value"),
         *STATS,
     )
-    return with_missing_flags(base, [*STATS, "score_value"])
+    # Vocabulary, imputation, fitting and scoring each pass over these rows; checkpointing
+    # parses the power lists once and cuts the lineage to the source scan.
+    shared_work_root(abilities.sparkSession)
+    return with_missing_flags(base, [*STATS, "score_value"]).checkpoint(eager=True)
 
 
 def alignment_from_powers(abilities: DataFrame) -> DataFrame:
