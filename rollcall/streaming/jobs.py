@@ -20,7 +20,7 @@ from rollcall.plans import reports, staging
 from rollcall.plans.profiling import LATEST_COLUMNS
 from rollcall.sources.loader import read_source
 from rollcall.sources.schemas import SOURCE_SCHEMAS, WIKI_PUBLISHERS
-from rollcall.sources.tables import fresh_folder, read_table, write_table
+from rollcall.sources.tables import fresh_folder, read_table, shared_work_root, write_table
 from rollcall.streaming.changelog import read_current, write_changes
 
 
@@ -145,23 +145,58 @@ def run_dedup_sightings(spark, paths, state_dir, output, max_files=None, max_lat
     return spark.read.schema(kept.schema).parquet(output)
 
 
+def _leader_totals(clean: DataFrame, totals: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The totals rows behind a ranking: those matching a ranked name and publisher."""
+    keys = ranked.select(F.lower("name").alias("__folded"), F.col("publisher").alias("__publisher")).distinct()
+    cond = (F.lower(totals["character_name"]) == keys["__folded"]) & (totals["publisher"] == keys["__publisher"])
+    return totals.join(keys, cond, "left_semi")
+
+
 def run_top_villains(spark, characters: DataFrame, paths, state_dir, output, max_files=None, k: int = 10) -> DataFrame:
     """The per-publisher top k villains, replaced after every micro-batch.
 
-    Totals stream in complete mode, so each batch sees every current total; the ranking
-    joins them to the static clean catalogue. The rewritten result holds at most 2k rows.
+    Totals stream in update mode, so a micro-batch carries only the totals it changed;
+    they are appended to a changelog of totals (``{output}_totals``). While no appearance
+    value is negative a total only grows, so a character outside the current top k can
+    only enter it by being updated: the new ranking is computed from the previous
+    leaders' totals (``{output}_leaders/{batch}``) and the batch's updates, which is
+    O(updates + k) per batch instead of O(all characters). When an updated total has seen
+    a negative value, or the previous leaders are unavailable, the batch ranks the full
+    current totals from the changelog instead, so the result stays exact. Replaying a
+    batch rewrites the same files.
     """
     rows = _wiki_stream(spark, paths, max_files)
     totals = rows.groupBy("publisher", base_name("name").alias("character_name")).agg(
-        F.sum("appearances").alias("appearances")
+        F.sum("appearances").alias("appearances"), F.min("appearances").alias("lowest")
     )
     clean = staging.clean_characters(characters)
+    log_path, leaders_root = f"{output}_totals", f"{output}_leaders"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(reports.top_villains_per_publisher(clean, batch, k), output)
+    def previous_leaders(batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        try:
+            return spark.read.schema(APPEARANCE_TOTALS_SCHEMA).parquet(f"{leaders_root}/{batch_id - 1}")
+        except Exception:
+            return None
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        updates = batch.select("publisher", "character_name", "appearances", "lowest").checkpoint(eager=True)
+        write_changes(updates.drop("lowest"), batch_id, log_path)
+        leaders = previous_leaders(batch_id)
+        if leaders is None or not updates.where(F.col("lowest") < 0).isEmpty():
+            candidates = read_current(spark, log_path, ["publisher", "character_name"], APPEARANCE_TOTALS_SCHEMA)
+        else:
+            fresh = updates.drop("lowest")
+            candidates = leaders.join(fresh, ["publisher", "character_name"], "left_anti").unionByName(fresh)
+        candidates = candidates.checkpoint(eager=True)
+        ranked = reports.top_villains_per_publisher(clean, candidates, k).checkpoint(eager=True)
+        write_table(_leader_totals(clean, candidates, ranked), f"{leaders_root}/{batch_id}")
+        write_table(ranked, output)
+
+    shared_work_root(spark)
     query = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", state_dir)
         .trigger(availableNow=True)

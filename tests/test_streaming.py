@@ -84,3 +84,53 @@ def test_latest_pages(spark, odd, scratch_dir):
 def test_folder_jobs_read_single_file_tables(spark, sf0001):
     out = sj.stream_appearance_totals(spark, sf0001)
     assert_same_rows(out, sf0001, refsql.load("stream_appearance_totals"))
+
+
+def test_top_villains_incremental_and_fallback(spark, scratch_dir):
+    """Made-up wiki rows in three micro-batches: a non-leader overtakes by an update, then a
+    negative value lowers a leader so that a character with no update must re-enter."""
+    import datetime as dt
+
+    from rollcall.plans import reports, staging
+    from rollcall.sources.schemas import SOURCE_SCHEMAS
+
+    chars = spark.createDataFrame(
+        [(i, n, "bad", "DC Comics") for i, n in enumerate(["Ace", "Bee", "Cue", "Dee"])]
+        + [(9, "Eve", "good", "DC Comics"), (10, "Fay", "bad", "Marvel Comics")],
+        "id long, name string, alignment string, publisher string",
+    )
+    at = dt.datetime(2020, 1, 1)
+    batches = [
+        [("Ace", 10), ("bee (Earth-1)", 5), ("Cue", 1), ("Eve", 100), ("Dee", None)],
+        [("Cue", 20)],
+        [("Ace", -15)],
+    ]
+    schema = SOURCE_SCHEMAS["dc_data"]
+    names = [f.name for f in schema.fields]
+
+    def row(i, name, appearances):
+        values = {"page_id": i, "name": name, "urlslug": f"/{i}", "appearances": appearances, "extracted_at": at}
+        return tuple(values.get(c) for c in names)
+
+    src = f"{scratch_dir}/src"
+    page = 0
+    for b, rows in enumerate(batches):
+        data = []
+        for name, app in rows:
+            page += 1
+            data.append(row(page, name, app))
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(f"{src}/dc_data/b{b}")
+    marvel = [row(100, "Fay", 3)]
+    spark.createDataFrame(marvel, schema).coalesce(1).write.parquet(f"{src}/marvel_data/b0")
+    paths = {"dc_data": f"{src}/dc_data/*", "marvel_data": f"{src}/marvel_data/*"}
+    out = sj.run_top_villains(spark, chars, paths, f"{scratch_dir}/state", f"{scratch_dir}/out", max_files=1, k=2)
+    everything = spark.read.parquet(f"{src}/dc_data/*").unionByName(spark.read.parquet(f"{src}/marvel_data/*"))
+    totals = staging.character_appearances(
+        everything.where(F.col("page_id") < 100), everything.where(F.col("page_id") >= 100)
+    )
+    expected = reports.top_villains_per_publisher(staging.clean_characters(chars), totals, 2)
+    got = sorted((r.name, r.publisher, r.appearances) for r in out.collect())
+    assert got == sorted((r.name, r.publisher, r.appearances) for r in expected.collect())
+    assert ("Bee", "DC Comics", 5) in got and ("Cue", "DC Comics", 21) in got
+    # One micro-batch per file: leaders were kept after each of the three.
+    assert spark.read.parquet(f"{scratch_dir}/out_leaders/2").count() >= 1
