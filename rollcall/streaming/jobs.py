@@ -183,13 +183,17 @@ def run_top_villains(spark, characters: DataFrame, paths, state_dir, output, max
     def publish(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select("publisher", "character_name", "appearances", "lowest").checkpoint(eager=True)
         write_changes(updates.drop("lowest"), batch_id, log_path)
+        fresh = updates.drop("lowest")
         leaders = previous_leaders(batch_id)
-        if leaders is None or not updates.where(F.col("lowest") < 0).isEmpty():
-            candidates = read_current(spark, log_path, ["publisher", "character_name"], APPEARANCE_TOTALS_SCHEMA)
+        if batch_id == 0:
+            # The first batch's updates are all the totals there are.
+            candidates = fresh
+        elif leaders is None or not updates.where(F.col("lowest") < 0).isEmpty():
+            candidates = read_current(
+                spark, log_path, ["publisher", "character_name"], APPEARANCE_TOTALS_SCHEMA
+            ).checkpoint(eager=True)
         else:
-            fresh = updates.drop("lowest")
             candidates = leaders.join(fresh, ["publisher", "character_name"], "left_anti").unionByName(fresh)
-        candidates = candidates.checkpoint(eager=True)
         ranked = reports.top_villains_per_publisher(clean, candidates, k).checkpoint(eager=True)
         write_table(_leader_totals(clean, candidates, ranked), f"{leaders_root}/{batch_id}")
         write_table(ranked, output)
