@@ -7,9 +7,10 @@
 - Trigram-set Jaccard similarity, by prefix filtering (Chaudhuri et al. 2006; Vernica et
   al. 2010): order trigrams by rarity; two sets with Jaccard >= t must share a token among
   the first |x| - ceil(t|x|) + 1 of each, so candidates come from an equi-join on those
-  prefix tokens. The positional filter of PPJoin (Xiao et al. 2008) then drops token
-  matches that leave too few tokens for the required overlap, and every remaining
-  candidate is verified exactly.
+  prefix tokens; joining on pairs of tokens from slightly longer prefixes (Wang, Li and
+  Feng 2012) splits the groups of frequent tokens. The positional filter of PPJoin (Xiao
+  et al. 2008) then drops token matches that leave too few tokens for the required
+  overlap, and every remaining candidate is verified exactly.
 """
 
 from __future__ import annotations
@@ -79,36 +80,76 @@ def _token_sets(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
 
 
 def _probe_prefix(sets: DataFrame, freq: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
-    """``(tok, *keys, id, len, pos)``: the first ``len - ceil(t * len) + 1`` tokens of each
-    set in rarity order (document frequency, then text), with their 1-based position."""
+    """``(*keys, id, len, prefix)``: each set's first ``len - ceil(t * len) + 2`` tokens in
+    rarity order (document frequency, then text). One array per set, bounded by its text."""
     tokens = sets.select("id", *keys, "len", F.explode("g").alias("tok"))
-    ranked = tokens.join(freq, "tok").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("id").orderBy("df", "tok"))
+    ordered = (
+        tokens.join(freq, "tok")
+        .groupBy("id", *keys, "len")
+        .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("__ordered"))
     )
     need = F.expr(f"CAST((len * {num} + {den - 1}) DIV {den} AS INT)")
-    return ranked.where(F.col("pos") <= F.col("len") - need + 1).select("tok", *keys, "id", "len", "pos")
+    prefix = F.transform(F.slice("__ordered", 1, F.col("len") - need + 2), lambda e: e["tok"])
+    return ordered.select(*keys, "id", "len", prefix.alias("prefix"))
+
+
+def _overlap_needed(num: int, den: int) -> F.Column:
+    """``ceil(t * (la + lb) / (1 + t))``: the overlap a pair needs for Jaccard >= t."""
+    return F.expr(f"CAST(((la + lb) * {num} + {num + den - 1}) DIV {num + den} AS INT)")
+
+
+def _token_pairs_of_prefix() -> F.Column:
+    """Every pair of positions i < j of ``prefix``, with the later position: (t1, t2, p2)."""
+    return F.expr(
+        "flatten(transform(sequence(1, size(prefix) - 1), i -> transform(sequence(i + 1, size(prefix)), "
+        "j -> named_struct('t1', prefix[i - 1], 't2', prefix[j - 1], 'p2', j))))"
+    )
 
 
 def _candidates(lp: DataFrame, rp: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
-    """Distinct ``(left_id, right_id)`` pairs sharing a prefix token and a block, after the
-    length filter and the positional filter.
-
-    Positional filter: with tokens in one global order, every shared token of a pair lies
-    at or after its first shared prefix token, so the overlap is at most
-    ``min(la - pa, lb - pb) + 1`` there; a pair needs an overlap of at least
-    ``ceil(t * (la + lb) / (1 + t))``. The row of the first shared token therefore passes
-    for every true pair, and rows that fail can be dropped without losing one.
+    """Distinct ``(left_id, right_id)`` pairs that can reach Jaccard >= ``num / den``.
+
+    With tokens in one global order, the first ``l`` common tokens of a pair needing an
+    overlap of at least ``l`` lie in both sides' first ``len - ceil(t * len) + l`` tokens
+    (Wang, Li and Feng 2012). Pairs needing two or more common tokens are therefore found
+    by an equi-join on (block, token pair) over the two-prefixes, which splits the group
+    of a frequent token by its companion token; the few pairs of very short sets that need
+    only one are found by joining single prefix tokens. Positional filter: all common
+    tokens after the joined ones lie after its last position on both sides, so a row
+    whose remaining tokens cannot reach the needed overlap is dropped. The row of a true
+    pair's first common tokens always passes, so no pair is lost.
     """
-    left = lp.select("tok", *keys, F.col("id").alias("left_id"), F.col("len").alias("la"), F.col("pos").alias("pa"))
-    right = rp.select("tok", *keys, F.col("id").alias("right_id"), F.col("len").alias("lb"), F.col("pos").alias("pb"))
     la, lb, pa, pb = (F.col(c) for c in ("la", "lb", "pa", "pb"))
-    need = F.expr(f"CAST(((la + lb) * {num} + {num + den - 1}) DIV {num + den} AS INT)")
-    return (
-        left.join(right, ["tok", *keys])
-        .where((lb * den >= la * num) & (la * den >= lb * num) & (F.least(la - pa, lb - pb) + 1 >= need))
+    need = _overlap_needed(num, den)
+    lengths_fit = (lb * den >= la * num) & (la * den >= lb * num)
+
+    def token_pairs(prefix: DataFrame, side: str, length: str, position: str) -> DataFrame:
+        pairs = prefix.where(F.size("prefix") >= 2).select(*keys, "id", "len", F.explode(_token_pairs_of_prefix()).alias("p"))
+        return pairs.select(
+            "p.t1", "p.t2", *keys, F.col("id").alias(side), F.col("len").alias(length), F.col("p.p2").alias(position)
+        )
+
+    by_pairs = (
+        token_pairs(lp, "left_id", "la", "pa")
+        .join(token_pairs(rp, "right_id", "lb", "pb"), ["t1", "t2", *keys])
+        .where(lengths_fit & (F.least(la - pa, lb - pb) + 2 >= need))
+        .select("left_id", "right_id")
+    )
+
+    # Pairs needing a single common token: num * (la + lb) <= num + den. Such a set has at
+    # most (num + den) / num - 1 tokens; its one-prefix is its first len - ceil(t * len) + 1.
+    def short(prefix: DataFrame, side: str, length: str, position: str) -> DataFrame:
+        one = F.expr(f"slice(prefix, 1, len - CAST((len * {num} + {den - 1}) DIV {den} AS INT) + 1)")
+        small = prefix.where((F.col("len") + 1) * num <= num + den)
+        return small.select(*keys, F.col("id").alias(side), F.col("len").alias(length), F.posexplode(one).alias(position, "tok"))
+
+    by_tokens = (
+        short(lp, "left_id", "la", "pa")
+        .join(short(rp, "right_id", "lb", "pb"), ["tok", *keys])
+        .where(lengths_fit & ((la + lb) * num <= num + den))
         .select("left_id", "right_id")
-        .distinct()
     )
+    return by_pairs.unionByName(by_tokens).distinct()
 
 
 def _verified(cand: DataFrame, ls: DataFrame, rs: DataFrame, num: int, den: int) -> DataFrame:
