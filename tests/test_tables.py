@@ -4,7 +4,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rollcall.plans import jobs, refresh, staging
 from rollcall.sources.csv import ingest_csv, ingest_sources
