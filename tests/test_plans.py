@@ -38,7 +38,8 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 @pytest.mark.parametrize(
     "name",
     ["top_villains_per_publisher", "top_powers_per_publisher", "rerank_by_score", "holders_of_common_powers",
-     "character_scorecard", "join_coverage", "power_cooccurrence", "cross_source_coverage", "max_score_per_power"],
+     "character_scorecard", "join_coverage", "power_cooccurrence", "cross_source_coverage", "max_score_per_power",
+     "near_duplicate_names", "name_clusters", "fuzzy_name_clusters", "learned_name_matching"],
 )
 def test_no_python_and_no_cross_product(spark, sf0001, name):
     text = plan(getattr(jobs, name)(spark, sf0001))
