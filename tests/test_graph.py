@@ -58,3 +58,12 @@ def test_repeated_node_rows_take_the_smallest_label(spark):
     edges = spark.createDataFrame([("a", "b")], "src string, dst string")
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "m", "b": "m"}
+
+
+def test_long_path_converges_in_few_rounds(spark):
+    # Label propagation would need one round per hop (999 here); contraction needs far fewer.
+    path = [f"n{i:04d}" for i in range(1000)]
+    nodes = spark.createDataFrame([(n, n) for n in path], "node string, label string")
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src string, dst string")
+    got = connected_components(nodes, edges, max_rounds=30).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {"n0000"}
