@@ -11,7 +11,7 @@ corpus is never sorted as a whole:
 3. Different stretches around one anchor agree only in part. They are read in shards, and each
    shard's suffixes are sorted once, which gives its Burrows-Wheeler transform. The transforms
    are merged by refining an interleave: each pass extends the prefixes that the merged order is
-   sorted by to one more byte, using only the transforms. The passes also find where common
+   sorted by to two more bytes, using only the transforms. The passes also find where common
    prefixes end, and what is still together after ``length`` passes is a repeated interval.
 """
 
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -34,7 +35,9 @@ _GRAM = 32
 _PART_BYTES = 1 << 21
 _PLACE_BITS = 23
 _SHARD_BYTES = 1 << 19
-_MERGE_BYTES = 1 << 21
+_MERGE_BYTES = 1 << 20
+#: Ends a piece; no UTF-8 text contains this byte.
+_END = b"\xff"
 _RUNS = "doc_id bigint, start bigint, windows bigint"
 _STRETCHES = f"route bigint, stretch bigint, {_RUNS}, repeated boolean"
 
@@ -159,72 +162,97 @@ def _texts_of(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             )
 
 
-def _dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorting order of ``keys``, and their ranks from 1 on."""
-    order = np.argsort(keys, kind="stable")
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.r_[1, np.diff(keys[order]) != 0])
-    return order, ranks
+def sort_suffixes(text: np.ndarray, length: int) -> np.ndarray:
+    """Where the suffixes of ``text`` start, sorted by at least ``length`` bytes.
+
+    Doubles the sorted prefix each time, for the suffixes that still tie only.
+    """
+    padded = np.r_[text, np.zeros(7, np.uint8)].astype(np.uint64)
+    keys = np.zeros(len(text), np.uint64)
+    for i in range(8):
+        keys = keys << np.uint64(8) | padded[i : i + len(text)]
+    order = np.argsort(keys)
+    ranks = np.zeros(len(text) + 1, np.int64)
+    at, sorted_keys, known = np.arange(len(text)), keys[order], 8
+    while True:
+        new = np.r_[True, sorted_keys[1:] != sorted_keys[:-1]]
+        ranks[order[at]] = at[new][np.cumsum(new) - 1] + 1
+        tied = ~(new & np.r_[new[1:], True])
+        at = at[tied]
+        if known >= length or not len(at):
+            return order
+        own = order[at]
+        keys = ranks[own] * len(ranks) + ranks[np.minimum(own + known, len(text))]
+        by_key = np.argsort(keys)
+        order[at], sorted_keys = own[by_key], keys[by_key]
+        known *= 2
 
 
-def transform(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of the pieces laid end to end, and where its suffixes start.
+@dataclass(frozen=True)
+class Transform:
+    """Burrows-Wheeler transform of pieces laid end to end, two bytes at a time.
 
-    Suffixes are sorted by at least ``length`` symbols. Symbols are bytes plus one; 0 ends a piece.
+    For each suffix in sorted order, ``before`` holds the two bytes in front of it and ``back``
+    the place of the suffix that they begin. ``starts`` says where suffixes start in the text.
     """
-    symbols = np.concatenate([np.r_[np.frombuffer(p, np.uint8).astype(np.int64) + 1, 0] for p in pieces])
-    padded = np.r_[symbols, np.zeros(7, np.int64)]
-    keys = np.zeros(len(symbols), np.int64)
-    for i in range(7):
-        keys = keys << 9 | padded[i : i + len(symbols)]
-    order, ranks = _dense(keys)
-    known = 7
-    while known < length:
-        after = np.zeros_like(ranks)
-        after[:-known] = ranks[known:]
-        order, ranks = _dense(ranks * (len(ranks) + 1) + after)
-        known *= 2
-    return symbols[order - 1].astype(np.uint16), order
+
+    before: np.ndarray
+    back: np.ndarray
+    starts: np.ndarray
+
+    @staticmethod
+    def of(pieces: list[bytes], length: int) -> Transform:
+        text = np.frombuffer(_END.join(pieces) + _END, np.uint8)
+        order = sort_suffixes(text, length)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return Transform(text[order - 2].astype(np.uint16) << 8 | text[order - 1], place[order - 2], order)
 
 
-def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(source, interval)``: which transform each merged suffix comes from, and its interval.
+def merge_transforms(transforms: list[Transform], last: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(suffix, interval)``: the suffixes that share their first ``length`` bytes with others.
 
-    Suffixes share an interval when they agree in their first ``length`` symbols. The order
-    within a transform never changes, so the sources are all there is to know of the merge.
+    ``last`` names, per transform, the suffixes that follow the strings of interest. The merged
+    order begins with those, by no byte at all, and every pass moves them two bytes forward
+    through the transforms. Suffixes are numbered through all transforms; ``length`` is even.
     """
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    together = np.concatenate(transforms)
-    interval = np.zeros(len(source), np.int32)
-    before = np.empty_like(together)
-    for _ in range(length):
-        before[np.argsort(source, kind="stable")] = together
-        order = np.argsort(before, kind="stable")
-        symbol, inside = before[order], interval[order]
-        source = source[order]
-        interval = np.cumsum(np.r_[0, (symbol[1:] != symbol[:-1]) | (inside[1:] != inside[:-1])], dtype=np.int32)
-    return source, interval
+    shift = np.cumsum([0, *(len(t.back) for t in transforms)])
+    before = np.concatenate([t.before for t in transforms])
+    back = np.concatenate([t.back + s for t, s in zip(transforms, shift, strict=False)]).astype(np.int32)
+    suffix = np.concatenate([x + s for x, s in zip(last, shift, strict=False)]).astype(np.int32)
+    interval = np.zeros(len(suffix), np.int32)
+    for step in range(length // 2):
+        symbol = before[suffix]
+        order = np.argsort(symbol, kind="stable")
+        symbol, inside, suffix = symbol[order], interval[order], back[suffix[order]]
+        new = np.ones(len(suffix) + 1, bool)
+        new[1:-1] = (symbol[1:] != symbol[:-1]) | (inside[1:] != inside[:-1])
+        interval = np.cumsum(new[:-1], dtype=np.int32)
+        if step % 4 == 3 or step == length // 2 - 1:
+            # A common prefix that ends here ends for every longer string as well.
+            shared = ~(new[:-1] & new[1:])
+            suffix, interval = suffix[shared], interval[shared]
+    return suffix, interval
 
 
 def repeated_windows(doc_id: np.ndarray, start: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """``(doc_id, start, windows)``: runs of the pieces' windows that also start in an earlier place."""
     sizes = np.array([len(p) for p in pieces])
-    shard = np.cumsum(sizes) // _SHARD_BYTES
-    shards = [np.flatnonzero(shard == s) for s in np.unique(shard)]
-    sorted_shards = [transform([pieces[i] for i in own], length) for own in shards]
-    source, interval = merge_transforms([t for t, _ in sorted_shards], length)
-    # Back from suffixes to places: the piece that a suffix starts in, and how far in.
-    piece, inside = [], []
-    for own, (_, suffixes) in zip(shards, sorted_shards, strict=True):
+    # Stretches around one anchor come together; dealt out, few suffixes of a shard tie.
+    count = -(-int(sizes.sum()) // _SHARD_BYTES)
+    shards = [np.arange(i, len(pieces), count) for i in range(min(count, len(pieces)))]
+    transforms, last, piece, inside = [], [], [], []
+    for own in shards:
+        merged = Transform.of([pieces[i] for i in own], length)
         begins = np.r_[0, np.cumsum(sizes[own] + 1)[:-1]]
-        at = np.searchsorted(begins, suffixes, "right") - 1
+        at = np.searchsorted(begins, merged.starts, "right") - 1
+        transforms.append(merged)
         piece.append(own[at])
-        inside.append(suffixes - begins[at])
-    by_source = np.argsort(source, kind="stable")
-    intervals = interval[by_source]
-    piece, inside = np.concatenate(piece), np.concatenate(inside)
-    whole = inside + length <= sizes[piece]
-    docs, places, intervals = doc_id[piece[whole]], start[piece[whole]] + inside[whole], intervals[whole]
+        inside.append(merged.starts - begins[at])
+        last.append(np.flatnonzero(inside[-1] >= length))
+    suffix, intervals = merge_transforms(transforms, last, length)
+    piece, inside = np.concatenate(piece)[suffix], np.concatenate(inside)[suffix]
+    docs, places = doc_id[piece], start[piece] + inside
     order = np.lexsort((places, docs, intervals))
     later = order[1:][np.diff(intervals[order]) == 0]
     docs, places = docs[later], places[later]
@@ -280,14 +308,14 @@ def _remove(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def remove_repeated_strings(documents: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` for every row of ``documents``.
 
-    A byte goes when a string of ``length`` bytes (at least 32) that covers it also starts
+    A byte goes when a string of ``length`` bytes (even, at least 32) that covers it also starts
     earlier: in a document with a smaller id, or further ahead in the same one. Strings are
     judged on the input and never cross documents, and they may overlap. ``kept`` holds the
     remaining bytes, which can end inside a character. A NULL text counts as empty. Ids are
     expected to be unique; a text without an id is left as it is.
     """
-    if length < _GRAM:
-        raise ValueError(f"length must be at least {_GRAM}")
+    if length < _GRAM or length % 2:
+        raise ValueError(f"length must be even and at least {_GRAM}")
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("bigint"), "text")
     stretches = docs.where("doc_id is not null").mapInArrow(partial(_stretches, length), _STRETCHES)
