@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of source tables and write its result.
 
-    spark-submit --py-files rollcall.zip -m rollcall JOB SOURCE_FOLDER OUTPUT_FOLDER
+    spark-submit --py-files rollcall.zip rollcall/__main__.py JOB SOURCE_FOLDER OUTPUT_FOLDER
     python -m rollcall --list
 
 JOB is the name of a function in ``rollcall.plans.jobs`` or ``rollcall.streaming.jobs``

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 # One quoted element: single-quoted without a single quote inside, or double-quoted
 # without a double quote inside.
 ELEMENT_PATTERN = "'[^']*'|\"[^\"]*\""
-# A whole list; \A and \z anchor at the very ends (``$`` would accept a final newline).
-LIST_PATTERN = r"\A\[(?:(?:" + ELEMENT_PATTERN + r")(?:, (?:" + ELEMENT_PATTERN + r"))*)?\]\z"
+# A whole list, matched possessively: without backtracking its length is not limited by
+# the stack. \A and \z anchor at the very ends (``$`` would accept a final newline).
+LIST_PATTERN = r"\A\[(?:(?:" + ELEMENT_PATTERN + r")(?:, (?:" + ELEMENT_PATTERN + r"))*+)?+\]\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,7 +25,9 @@ def feature_stages(
     output: str = "features",
 ) -> list:
     """Pipeline stages producing one feature vector from powers, numbers and categories."""
-    stages: list = [CountVectorizer(inputCol=powers_col, outputCol="__powers_vec", binary=True)]
+    stages: list = [
+        CountVectorizer(inputCol=powers_col, outputCol="__powers_vec", binary=True, vocabSize=2**31 - 1)
+    ]
     imputed = [f"__imp_{c}" for c in numeric]
     if numeric:
         stages.append(Imputer(inputCols=list(numeric), outputCols=imputed, strategy="mean"))

@@ -19,7 +19,7 @@ from rollcall.plans import entities, models, profiling, refresh, reports, stagin
 from rollcall.sources.loader import load_sources
 from rollcall.sources import tables as tables_io
 from rollcall.sources.schemas import WIKI_PUBLISHERS
-from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, write_table
+from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, table_exists, write_table
 
 
 def clean_characters(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,10 +237,12 @@ def publisher_alignment_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_latest_pages(spark: SparkSession, target: str, batches: list[DataFrame]) -> DataFrame:
     """Merges each batch of wiki rows into the page table at ``target``, newer scrape wins.
 
+    A table that is already there is merged into, so batches may come in separate calls.
+
     The merged table is checkpointed to the shared checkpoint folder before it replaces
     ``target``, which cuts its lineage to the old table it was read from.
     """
-    exists = False
+    exists = table_exists(spark, target)
     for batch in batches:
         if exists:
             merged = profiling.merge_latest(read_table(spark, target), batch)

@@ -68,7 +68,7 @@ def score_from_powers(abilities: DataFrame) -> DataFrame:
     stages = feature_stages("powers", list(STATS), categorical=["alignment"])
     # Ridge regression: on held-out names it beats boosted trees, which overfit the few
     # labelled rows per power.
-    ridge = LinearRegression(featuresCol="features", labelCol="label", regParam=1.0, elasticNetParam=0.0)
+    ridge = LinearRegression(featuresCol="features", labelCol="label", solver="l-bfgs", regParam=1.0, elasticNetParam=0.0)
     model = fit(labelled, [*stages, ridge])
     predicted = model.transform(rows)
     return predicted.groupBy("name").agg(F.avg("prediction").alias("predicted_score"))

@@ -9,7 +9,7 @@ written; the other nodes still run.
 
 Run on a cluster with::
 
-    spark-submit -m rollcall.plans.refresh SOURCE_FOLDER TARGET_FOLDER
+    spark-submit --py-files rollcall.zip rollcall/plans/refresh.py SOURCE_FOLDER TARGET_FOLDER
 """
 
 from __future__ import annotations

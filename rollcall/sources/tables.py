@@ -14,13 +14,15 @@ def shared_work_root(spark: SparkSession) -> str:
     """The cluster-shared folder this session names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the checkpoint folder already set on the
-    context). When neither is set, a folder under the warehouse directory is used and set
-    as the checkpoint folder, so lineage can still be cut with ``checkpoint()``.
+    context). When neither is set, a local session uses a folder under its warehouse
+    directory; on a cluster that folder may not be shared, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_rollcall_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -32,6 +34,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything stored at ``path``; other errors are raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Writes ``df`` as Parquet at ``path``, replacing whatever table was there."""
     writer = df.write.mode("overwrite")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollcall.sources.tables import table_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -27,12 +29,11 @@ def write_changes(updates: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The newest row per key across all stored batches (a partial aggregate per key)."""
+    """The newest row per key across all stored batches (empty before the first; a partial aggregate per key)."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
+    log = spark.read.schema(full).parquet(path)
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
