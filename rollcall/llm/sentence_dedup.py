@@ -3,13 +3,18 @@
 From every sentence on, the shortest run of at least ``span`` consecutive sentences that holds
 ``min_words`` words is hashed, so that very short sentences don't match by chance. Runs are
 grouped by hash over the whole corpus, and the first occurrence (smallest document, then
-position) keeps its text; the sentences covered by any later occurrence are removed. Counting partially before the shuffle
-lets a passage that fills a third of the corpus cross the network once per task.
+position) keeps its text; the sentences covered by any later occurrence are removed. Counting
+partially before the shuffle lets a passage that fills a third of the corpus cross the network
+once per task.
+
+Long sentences count as several. They are cut after words that a hash picks, so the same
+passage is cut alike wherever it stands, also when it begins or ends within a sentence.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,12 +26,32 @@ from rollcall.llm.inputs import read_documents, settled
 
 #: A sentence ends after closing punctuation and white space, or at a line break.
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s)[^.!?\n]*)*(?:[.!?]+[^\S\n]*\n*|\n+|$)")
+_WORD = re.compile(r"\s*\S+\s*")
+_LONGEST_PART = 16
+#: One word in so many ends a part of a long sentence.
+_WORDS_PER_CUT = 8
 _SPAN_BATCH = 200_000
 
 
+def _sentence_parts(words: list[str]) -> Iterator[str]:
+    start = 0
+    for end, word in enumerate(words, 1):
+        chosen = zlib.crc32(word.strip().encode().lower()) % _WORDS_PER_CUT == 0
+        if end == len(words) or end - start == _LONGEST_PART or (chosen and end - start > 1):
+            yield "".join(words[start:end])
+            start = end
+
+
 def sentences(text: str | None) -> list[str]:
-    """Sentences with their trailing white space; joined, they give the text back."""
-    return [s for s in _SENTENCE.findall(text or "") if s]
+    """Sentences, or parts of long ones, with their white space; joined, they give the text back."""
+    found = []
+    for sentence in _SENTENCE.findall(text or ""):
+        words = _WORD.findall(sentence)
+        if len(words) > _LONGEST_PART:
+            found += _sentence_parts(words)
+        elif sentence:
+            found.append(sentence)
+    return found
 
 
 def sentence_runs(parts: list[str], span: int, min_words: int) -> Iterator[tuple[list[int], bytes]]:
@@ -86,7 +111,7 @@ def _cut_batches(span: int, min_words: int):
     return cut
 
 
-def remove_repeated_spans(documents: DataFrame, span: int = 2, min_words: int = 10) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, span: int = 2, min_words: int = 20) -> DataFrame:
     """``(doc_id, text, n_sentences, n_removed)``: every document with what is left of it.
 
     Sentences compare by their words, lower-cased in A-Z; lines without words are no

@@ -12,7 +12,7 @@ from rollcall.llm.embedding_dedup import similar_vectors
 from rollcall.llm.exact_dedup import CuckooIndex, exact_duplicates
 from rollcall.llm.language_scores import cross_entropy_difference
 from rollcall.llm.packing import pack_documents, solve_patterns
-from rollcall.llm.sentence_dedup import remove_repeated_spans
+from rollcall.llm.sentence_dedup import remove_repeated_spans, sentences
 from rollcall.llm.sentencepiece_codec import Vocabulary, decode_documents, encode_documents
 from rollcall.llm.simhash_dedup import byte_sets, fingerprint, link_members, simhash_components
 from rollcall.llm.suffix_dedup import remove_repeated_strings
@@ -102,13 +102,26 @@ def test_repeated_strings_go_like_in_a_plain_scan(docs, texts):
 
 
 def test_repeated_sentences_go_and_others_stay(spark):
-    passage = "The lamp stood on a green table. Nobody had moved it for seven years. Then the river rose again."
+    passage = "The lamp stood on a green table. Nobody had moved it for seven years. Then the river rose again and took it."
     rows = [(1, f"A first opening. {passage}"), (2, f"Something else entirely. {passage} And so it ended here."), (3, None), (4, "No. No.")]
     out = {r["doc_id"]: r["text"] for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert out[1] == rows[0][1] and out[3] is None and out[4] == "No. No."
     assert "lamp" not in out[2] and "Something else entirely." in out[2] and "And so it ended here." in out[2]
 
 
+def test_passages_without_sentence_ends_go_too(spark):
+    passage = _prose(11, 60).replace(".", "")
+    rows = [(1, f"{_prose(12, 30)} {passage} {_prose(13, 30)}"), (2, f"{_prose(14, 30)} {passage} {_prose(15, 30)}"), (3, _prose(16, 90))]
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert out[1] == rows[0][1] and out[3] == rows[2][1]
+    assert " ".join(passage.split()[16:44]) not in out[2]
+    assert out[2].startswith(_prose(14, 30)) and out[2].endswith(_prose(15, 30))
+
+
+def test_sentences_join_to_the_text(texts):
+    assert all("".join(sentences(t)) == (t or "") for t in texts)
+
+
 def test_token_counts_equal_those_of_whole_texts(docs, texts):
     from tokenizers import Tokenizer
 
