@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -26,19 +27,28 @@ from rollcall.llm.inputs import read_documents, settled
 
 #: A sentence ends after closing punctuation and white space, or at a line break.
 _SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s)[^.!?\n]*)*(?:[.!?]+[^\S\n]*\n*|\n+|$)")
-_WORD = re.compile(r"\s*\S+\s*")
 _LONGEST_PART = 16
 #: One word in so many ends a part of a long sentence.
 _WORDS_PER_CUT = 8
 _SPAN_BATCH = 200_000
 
 
+@lru_cache(maxsize=300_000)
+def _ends_part(word: str) -> bool:
+    return zlib.crc32(word.strip().encode().lower()) % _WORDS_PER_CUT == 0
+
+
 def _sentence_parts(words: list[str]) -> Iterator[str]:
+    ends = [i for i, ends in enumerate(map(_ends_part, words), 1) if ends and i < len(words)]
     start = 0
-    for end, word in enumerate(words, 1):
-        chosen = zlib.crc32(word.strip().encode().lower()) % _WORDS_PER_CUT == 0
-        if end == len(words) or end - start == _LONGEST_PART or (chosen and end - start > 1):
-            yield "".join(words[start:end])
+    for end in [*ends, len(words)]:
+        while end - start > _LONGEST_PART:
+            yield " ".join(words[start : start + _LONGEST_PART]) + " "
+            start += _LONGEST_PART
+        if end == len(words):
+            yield " ".join(words[start:])
+        elif end - start > 1:
+            yield " ".join(words[start:end]) + " "
             start = end
 
 
@@ -46,12 +56,11 @@ def sentences(text: str | None) -> list[str]:
     """Sentences, or parts of long ones, with their white space; joined, they give the text back."""
     found = []
     for sentence in _SENTENCE.findall(text or ""):
-        words = _WORD.findall(sentence)
-        if len(words) > _LONGEST_PART:
-            found += _sentence_parts(words)
-        elif sentence:
+        if sentence.count(" ") > _LONGEST_PART:
+            found += _sentence_parts(sentence.split(" "))
+        else:
             found.append(sentence)
-    return found
+    return [s for s in found if s]
 
 
 def sentence_runs(parts: list[str], span: int, min_words: int) -> Iterator[tuple[list[int], bytes]]:
