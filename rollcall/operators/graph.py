@@ -109,10 +109,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     members = linked.join(component_label, "root").select("node", "component")
     isolated = own.join(root_of, "node", "left_anti").select("node", F.col("label").alias("component"))
     return members.unionByName(isolated)
-
-
-def component_sizes(components: DataFrame, member_filter=None) -> DataFrame:
-    """Adds ``cluster_size``: the number of (member) nodes sharing each component."""
-    members = components if member_filter is None else components.where(member_filter)
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return members.join(sizes, "component")

@@ -1,8 +1,7 @@
 """Joins between sources by name, plus the tagged union that combines per-publisher sources.
 
-Names are not unique, so matches fan out. Where a report only needs counts of matching
-pairs, the helpers here pre-aggregate each side by its key and multiply the counts, so no
-pair is ever materialised and a hot name costs one row per side, not the product.
+Names are not unique, so matches fan out. Reports that only need counts of matching pairs
+aggregate each side by its key first and multiply the counts instead of joining rows.
 """
 
 from __future__ import annotations
@@ -75,25 +74,3 @@ def semi_join_small(items: DataFrame, small: DataFrame, key: str) -> DataFrame:
     the semi join cannot multiply rows even when keys repeat.
     """
     return items.join(F.broadcast(small.select(key).distinct()), key, "left_semi").select(*items.columns)
-
-
-def pair_counts(
-    left: DataFrame,
-    right: DataFrame,
-    key: Column | str,
-    right_key: Column | str | None = None,
-    left_by: Sequence[str] = (),
-    right_by: Sequence[str] = (),
-) -> DataFrame:
-    """Number of (left row, right row) pairs with equal key, per ``left_by`` and ``right_by``.
-
-    Each side is first reduced to one row per (key, group) with its row count, then the
-    reduced sides are joined and the counts multiplied. Output: the group columns, ``key``
-    is dropped, and ``n_pairs``.
-    """
-    lk = F.col(key) if isinstance(key, str) else key
-    rk = lk if right_key is None else (F.col(right_key) if isinstance(right_key, str) else right_key)
-    lagg = left.groupBy(lk.alias("__key"), *left_by).agg(F.count(F.lit(1)).alias("__n_left"))
-    ragg = right.groupBy(rk.alias("__key"), *right_by).agg(F.count(F.lit(1)).alias("__n_right"))
-    joined = lagg.join(ragg, "__key")
-    return joined.select(*left_by, *right_by, (F.col("__n_left") * F.col("__n_right")).alias("n_pairs"))

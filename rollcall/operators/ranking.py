@@ -59,13 +59,6 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= _k(k)).drop(rank)
 
 
-def bottom_k_per_group(
-    df: DataFrame, group: Sequence[str], measure: str, k: int, ties: Sequence[str] = ()
-) -> DataFrame:
-    """The k smallest rows per group; a NULL measure never beats a number but fills short groups."""
-    return top_k_per_group(df, group, measure, k, ties, descending=False)
-
-
 def top_k_global(
     df: DataFrame, measure: str, k: int, ties: Sequence[str] = (), descending: bool = True
 ) -> DataFrame:
@@ -74,21 +67,6 @@ def top_k_global(
     return df.orderBy(*order_columns([(measure, direction)] + [(t, "asc") for t in ties])).limit(_k(k))
 
 
-def frequent_per_group(df: DataFrame, group: Sequence[str], item: str, k: int) -> DataFrame:
-    """The k most frequent values of ``item`` per group, ties by item ascending.
-
-    The count is a partial-then-final hash aggregate, so hot values are combined map-side.
-    """
-    counts = df.groupBy(item, *group).agg(F.count(F.lit(1)).alias("count"))
-    return top_k_per_group(counts, group, "count", k, ties=[item])
-
-
-def frequent_global(df: DataFrame, item: str, k: int) -> DataFrame:
-    """The k most frequent values of ``item`` overall, ties by item ascending."""
-    counts = df.groupBy(item).agg(F.count(F.lit(1)).alias("count"))
-    return top_k_global(counts, "count", k, ties=[item])
-
-
 def rank_rows(df: DataFrame, rank_col: str, spec: OrderSpec) -> DataFrame:
     """Adds a 1-based position under a total order over the whole (small) relation.
 

@@ -15,8 +15,8 @@ from rollcall.functions.scores import map_score
 from rollcall.operators import matching
 from rollcall.operators.matching import join_folded, semi_join_small, tagged_union
 from rollcall.operators.ranking import sort_rows
-from rollcall.plans import entities, models, profiling, refresh, reports, staging
-from rollcall.sources.loader import load_sources
+from rollcall.plans import entities, models, name_matching, pages, profiling, refresh, reports, staging
+from rollcall.sources.loader import load_drops, load_sources
 from rollcall.sources import tables as tables_io
 from rollcall.sources.schemas import WIKI_PUBLISHERS
 from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, table_exists, write_table
@@ -138,6 +138,53 @@ def max_score_per_power(spark: SparkSession, folder: str) -> DataFrame:
     return reports.max_score_per_power(m, s.abilities)
 
 
+def appearances_with_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Appearance totals over the wiki tables and their later drops."""
+    drops = load_drops(spark, folder)
+    more = staging.character_appearances(drops["dc_data"], drops["marvel_data"])
+    return staging.add_appearances(character_appearances(spark, folder), more)
+
+
+def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes in the top lists of villains and heroes when the later wiki rows come in."""
+    _, clean, before = _clean_and_totals(spark, folder)
+    return reports.ranking_changes(clean, before, appearances_with_drops(spark, folder))
+
+
+# Pages and the characters they describe.
+
+
+def debuts_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return pages.debuts_per_year(staging.wiki_rows(s.dc_data, s.marvel_data))
+
+
+def character_master(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return pages.character_master(s.characters, staging.wiki_rows(s.dc_data, s.marvel_data))
+
+
+def extend_page_history(spark: SparkSession, target: str, batches: dict[int, DataFrame]) -> DataFrame:
+    """Adds numbered batches of scrapes to those stored under ``target`` and brings the history
+    table beside them up to date.
+
+    A batch that is given again replaces itself. Late scrapes take their place by time, which a
+    history alone could not tell, so the scrapes are kept.
+    """
+    root = target.rstrip("/")
+    columns = (*pages.PAGE, "extracted_at", *pages.VERSION_COLUMNS)
+    for number, rows in batches.items():
+        write_table(rows.select(*columns), f"{root}/scrapes/batch={number}")
+    return write_and_read_back(pages.page_history(read_table(spark, f"{root}/scrapes")), f"{root}/history")
+
+
+def page_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The history of every wiki page over the wiki tables and their later drops."""
+    s, drops = load_sources(spark, folder), load_drops(spark, folder)
+    batches = {0: staging.wiki_rows(s.dc_data, s.marvel_data), 1: staging.wiki_rows(drops["dc_data"], drops["marvel_data"])}
+    return extend_page_history(spark, target or fresh_folder(spark, "page_history"), batches)
+
+
 # Quality and profiling jobs.
 
 
@@ -293,6 +340,14 @@ def full_refresh(spark: SparkSession, folder: str, target: str | None = None) ->
     return refresh.full_refresh(spark, load_sources(spark, folder), target or fresh_folder(spark, "refresh"))
 
 
+def incremental_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Refreshes the tables, then takes in the later drop of both wikis and reports what changed."""
+    sources = load_sources(spark, folder)
+    root = (target or fresh_folder(spark, "incremental")).rstrip("/")
+    refresh.full_refresh(spark, sources, f"{root}/start")
+    return refresh.incremental_refresh(spark, f"{root}/start", load_drops(spark, folder), sources.abilities, f"{root}/updated")
+
+
 def snapshot_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copies the four sources and the eleven built tables to ``target``, replacing older
     copies, and counts each copy as read back.
@@ -362,6 +417,14 @@ def power_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.power_profile_clusters(load_sources(spark, folder).abilities)
 
 
+def learned_name_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue and wiki names of the same character, later drops included, learned from the
+    pairs in ``name_labels``."""
+    clean = staging.clean_characters(load_sources(spark, folder).characters)
+    judged = spark.read.parquet(f"{folder.rstrip('/')}/name_labels.parquet")
+    return name_matching.learned_name_matching(clean, appearances_with_drops(spark, folder), judged)
+
+
 def power_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.power_cooccurrence(load_sources(spark, folder).abilities)
 
@@ -493,8 +556,3 @@ def parse_list_column(spark: SparkSession, folder: str) -> DataFrame:
     return load_sources(spark, folder).abilities.select(
         "name", parse_power_list("superpowers", keep_apostrophes=True).alias("powers")
     )
-
-
-def learned_name_matching(spark: SparkSession, folder: str) -> DataFrame:
-    _, c, a = _clean_and_totals(spark, folder)
-    return models.learned_name_matching(c, a)

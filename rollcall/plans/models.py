@@ -104,80 +104,3 @@ def power_profile_clusters(abilities: DataFrame, k: int = 8) -> DataFrame:
     return per_name.join(sizes, "archetype").join(labels, "archetype", "left").select(
         "name", "archetype", "archetype_size", "top_powers"
     )
-
-
-MATCH_CANDIDATE_THRESHOLD = 0.5
-
-
-def _normalised(c):
-    """Lower case, apostrophes removed, qualifier after a bare '(' dropped, spaces trimmed
-    and collapsed: the text compared when looking for matches beyond case folding."""
-    from rollcall.functions.names import BARE_DELIMITER, base_name
-
-    text = F.lower(base_name(c, BARE_DELIMITER))
-    text = F.replace(text, F.lit("'"), F.lit(""))
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
-
-
-def learned_name_matching(clean: DataFrame, appearances: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Pairs of catalogue names and wiki base names (same publisher) that a model scores
-    as the same character, including pairs that exact case-folded equality misses.
-
-    Candidates: every pair, within a publisher, whose normalised names have trigram
-    Jaccard similarity of at least 0.5 (an exact prefix- and position-filtered join
-    blocked by publisher, not all pairs).
-    Training labels: a candidate is positive when the folded names are exactly equal, the
-    rule the reports use. The model sees only similarity features (trigram similarity,
-    edit distance and length difference of the normalised names, equality of the
-    normalised names and of their first words), so it carries what exact matches have in
-    common over to pairs the rule misses. Output: one row per pair with probability of at
-    least ``threshold``: name, publisher, character_name, similarity, match_probability,
-    exact_match.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    from rollcall.operators.similarity import jaccard_join
-
-    left = (
-        clean.where(F.col("name").isNotNull() & F.col("publisher").isNotNull())
-        .select("name", "publisher")
-        .distinct()
-        .withColumn("id", F.xxhash64("name", "publisher"))
-        .withColumn("text", _normalised("name"))
-    )
-    right = (
-        appearances.where(F.col("character_name").isNotNull())
-        .select("publisher", "character_name")
-        .distinct()
-        .withColumn("id", F.xxhash64("character_name", "publisher"))
-        .withColumn("text", _normalised("character_name"))
-    )
-    # Both name tables are read by the similarity join and again to label its pairs.
-    shared_work_root(clean.sparkSession)
-    left, right = left.checkpoint(eager=True), right.checkpoint(eager=True)
-    pairs = jaccard_join(left, right, MATCH_CANDIDATE_THRESHOLD, block="publisher")
-    l = left.select(F.col("id").alias("left_id"), "name", "publisher", F.col("text").alias("ta"))
-    r = right.select(F.col("id").alias("right_id"), "character_name", F.col("publisher").alias("rp"), F.col("text").alias("tb"))
-    cand = pairs.join(l, "left_id").join(r, "right_id").where(F.col("publisher") == F.col("rp"))
-    features = cand.select(
-        "name",
-        "publisher",
-        "character_name",
-        "similarity",
-        (F.lower("name") == F.lower("character_name")).alias("exact_match"),
-        (F.levenshtein("ta", "tb") / F.greatest(F.char_length("ta"), F.char_length("tb"), F.lit(1))).alias("edit"),
-        F.abs(F.char_length("ta") - F.char_length("tb")).cast("double").alias("len_diff"),
-        (F.col("ta") == F.col("tb")).cast("double").alias("same_norm"),
-        (F.substring_index("ta", " ", 1) == F.substring_index("tb", " ", 1)).cast("double").alias("same_first"),
-    ).withColumn("label", F.col("exact_match").cast("double"))
-    # Fitting passes over the candidates several times and scoring once more; checkpointing
-    # to the shared folder computes the similarity join once and cuts its lineage.
-    features = features.checkpoint(eager=True)
-    assembler = VectorAssembler(inputCols=["similarity", "edit", "len_diff", "same_norm", "same_first"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    model = fit(features, [assembler, lr])
-    scored = model.transform(features).withColumn("match_probability", vector_to_array("probability")[1])
-    return scored.where(F.col("match_probability") >= threshold).select(
-        "name", "publisher", "character_name", "similarity", "match_probability", "exact_match"
-    )

@@ -8,7 +8,7 @@ equal. One character may match several spellings and is then counted once per ma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.lists import parse_power_list
@@ -16,10 +16,9 @@ from rollcall.functions.names import base_name, fold_case
 from rollcall.operators.matching import join_folded, semi_join_small
 from rollcall.operators.ranking import materialize_small, rank_rows, sort_rows, top_k_global, top_k_per_group
 from rollcall.plans.staging import mean_score_by_base_name
+from rollcall.sources.tables import shared_work_root
 
 VILLAIN = "bad"
-# Upper bound on a set of common powers (a top-k result) that is computed once and broadcast.
-MAX_COMMON_POWERS = 1000
 HERO = "good"
 
 
@@ -74,6 +73,25 @@ def bottom_heroes_per_publisher(clean: DataFrame, appearances: DataFrame, k: int
     return appearance_ranking(clean, appearances, HERO, k, most=False)
 
 
+def ranking_changes(clean: DataFrame, before: DataFrame, after: DataFrame, k: int = 10) -> DataFrame:
+    """Who enters, leaves or moves in the top lists of villains and heroes between two sets of
+    appearance totals: one row per list, publisher and name, at the name's best position."""
+    lists = F.when(F.col("alignment") == VILLAIN, "villains").when(F.col("alignment") == HERO, "heroes")
+    chosen = clean.where(F.col("alignment").isin(VILLAIN, HERO))
+    place = Window.partitionBy("list", "publisher").orderBy(F.desc_nulls_last("appearances"), F.asc_nulls_last("name"))
+
+    def ranked(totals: DataFrame, side: str) -> DataFrame:
+        matches = match_characters(chosen, totals).select(lists.alias("list"), "publisher", "name", "appearances")
+        top = matches.withColumn("position", F.row_number().over(place)).where(F.col("position") <= k)
+        return top.groupBy("list", "publisher", "name").agg(
+            F.min("position").alias(f"position_{side}"), F.min_by("appearances", "position").alias(f"appearances_{side}")
+        )
+
+    columns = ("position_before", "position_after", "appearances_before", "appearances_after")
+    both = ranked(before, "before").join(ranked(after, "after"), ["list", "publisher", "name"], "full")
+    return both.select("list", "publisher", "name", *columns)
+
+
 def top_characters_overall(clean: DataFrame, appearances: DataFrame, k: int = 10) -> DataFrame:
     """The k matches with the most appearances over both publishers, any alignment."""
     matches = match_characters(clean, appearances).select("name", "publisher", "appearances")
@@ -172,15 +190,11 @@ def holders_of_common_powers(mentions: DataFrame, common: DataFrame, mentions_wa
 
 def true_power_holders(mentions: DataFrame, common: DataFrame) -> DataFrame:
     """Base names holding every one of the common powers, counting distinct powers."""
-    wanted = materialize_small(common.select("superpower").distinct(), MAX_COMMON_POWERS)
-    n_wanted = wanted.count()
-    hits = semi_join_small(mentions, wanted, "superpower")
-    return (
-        hits.groupBy("name")
-        .agg(F.count_distinct("superpower").alias("n"))
-        .where(F.col("n") == F.lit(n_wanted))
-        .select("name")
-    )
+    shared_work_root(common.sparkSession)
+    wanted = common.select("superpower").distinct().checkpoint()
+    hits = mentions.join(wanted, "superpower", "left_semi")
+    held = hits.groupBy("name").agg(F.count_distinct("superpower").alias("n"))
+    return held.where(F.col("n") == wanted.count()).select("name")
 
 
 def top_powers_per_alignment(mentions: DataFrame, clean: DataFrame, k: int = 10, alignments=(HERO, VILLAIN)) -> DataFrame:

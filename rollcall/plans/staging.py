@@ -48,6 +48,11 @@ def character_appearances(dc_data: DataFrame, marvel_data: DataFrame) -> DataFra
     )
 
 
+def add_appearances(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """Appearance totals after further wiki rows, from the totals before and those of the new rows."""
+    return totals.unionByName(more).groupBy("publisher", "character_name").agg(F.sum("appearances").alias("appearances"))
+
+
 def character_powers(abilities: DataFrame) -> DataFrame:
     """One row per ability row: base name (case kept) and the raw list text."""
     return abilities.select(base_name("name").alias("name"), "superpowers")

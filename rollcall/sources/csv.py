@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,13 +47,64 @@ def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line:
     return conform(read_csv_text(spark, path, multi_line), schema, strict=True)
 
 
-def ingest_sources(spark: SparkSession, drops: Mapping[str, str], target: str) -> DataFrame:
+def _load(text: DataFrame, schema: T.StructType, path: str) -> tuple[int, int]:
+    """Writes a drop as a typed table; the records read are counted while they are written."""
+    read = Observation()
+    write_table(conform(text.observe(read, F.count(F.lit(1)).alias("n")), schema, strict=True), path)
+    return read.get["n"], read_table(text.sparkSession, path).count()
+
+
+def ingest_sources(spark: SparkSession, drops: Mapping[str, str], target: str, multi_line: bool = True) -> DataFrame:
     """Loads each source's drop into ``{target}/{source}``, replacing the old table, and
-    reports (source, rows_read, rows_written)."""
+    reports (source, rows_read, rows_written). Without ``multi_line``, for drops whose fields
+    hold no line breaks, large files are split among tasks."""
+    rows = [
+        (source, *_load(read_csv_text(spark, path, multi_line), SOURCE_SCHEMAS[source], f"{target.rstrip('/')}/{source}"))
+        for source, path in drops.items()
+    ]
+    return spark.createDataFrame(rows, "source string, rows_read bigint, rows_written bigint")
+
+
+# Texts that count as numbers and times when nobody has declared a column's type.
+WHOLE_NUMBER = r"\A-?(0|[1-9][0-9]*)\z"
+BROKEN_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)\z"
+NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+
+
+def infer_types(text: DataFrame) -> T.StructType:
+    """The first of BIGINT, DOUBLE, TIMESTAMP and STRING that fits all values of each column.
+
+    Every row is looked at, in one pass. Numbers with leading zeros or more than 64 bits stay
+    text, and so does a column without values.
+    """
+    checks = []
+    for i, name in enumerate(text.columns):
+        value = F.col(f"`{name}`")
+        whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+        fits = (
+            (T.LongType(), whole),
+            (T.DoubleType(), whole | value.rlike(BROKEN_NUMBER) | value.isin(*NOT_FINITE)),
+            (T.TimestampType(), value.rlike(ISO_TIME) & value.try_cast("timestamp").isNotNull()),
+        )
+        checks += [F.bool_and(F.when(value.isNotNull(), fit)).alias(f"{i} {kind.typeName()}") for kind, fit in fits]
+    found = text.agg(*checks).first()
+    kinds = (T.LongType(), T.DoubleType(), T.TimestampType())
+    return T.StructType(
+        [
+            T.StructField(name, next((k for k in kinds if found[f"{i} {k.typeName()}"]), T.StringType()))
+            for i, name in enumerate(text.columns)
+        ]
+    )
+
+
+def ingest_untyped(spark: SparkSession, drops: Mapping[str, str], target: str, multi_line: bool = True) -> DataFrame:
+    """Loads drops without declared types into ``{target}/{source}``, replacing the old tables,
+    and reports the type chosen for every column."""
     rows = []
     for source, path in drops.items():
-        text = read_csv_text(spark, path)
-        out = f"{target.rstrip('/')}/{source}"
-        write_table(conform(text, SOURCE_SCHEMAS[source], strict=True), out)
-        rows.append((source, text.count(), read_table(spark, out).count()))
-    return spark.createDataFrame(rows, "source string, rows_read bigint, rows_written bigint")
+        text = read_csv_text(spark, path, multi_line)
+        schema = infer_types(text)
+        _load(text, schema, f"{target.rstrip('/')}/{source}")
+        rows += [(source, f.name, f.dataType.simpleString().upper()) for f in schema.fields]
+    return spark.createDataFrame(rows, "source string, column_name string, column_type string")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.sources.schemas import SOURCE_SCHEMAS, conform
+from rollcall.sources.schemas import LATER_DROPS, SOURCE_SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,14 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), SOURCE_SCHEMAS[table])
 
 
+def load_drops(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The later rows of both wikis, keyed by the table they add to."""
+    return {
+        table: conform(spark.read.parquet(f"{folder.rstrip('/')}/{drop}.parquet"), SOURCE_SCHEMAS[table])
+        for table, drop in LATER_DROPS.items()
+    }
+
+
 def load_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(
         characters=read_source(spark, folder, "character_info"),

@@ -67,6 +67,9 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 # Sources whose rows come from the publisher wikis, with the publisher each one stands for.
 WIKI_PUBLISHERS = {"dc_data": "DC Comics", "marvel_data": "Marvel Comics"}
 
+# The table with a wiki's later rows, for each wiki table.
+LATER_DROPS = {"dc_data": "dc_drop", "marvel_data": "marvel_drop"}
+
 
 def conform(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Selects the schema's columns by name, in the schema's order, cast to its types.

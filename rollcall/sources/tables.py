@@ -88,14 +88,31 @@ def copy_table(spark: SparkSession, df: DataFrame, path: str) -> int:
     return read_table(spark, path).count()
 
 
+def copy_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str, parallelism: int = 4) -> dict[str, int]:
+    """Copies every table to ``{target}/{name}`` and counts the rows of each copy."""
+    root = target.rstrip("/")
+    return run_concurrently(
+        {name: (lambda df=df, name=name: copy_table(spark, df, f"{root}/{name}")) for name, df in tables.items()},
+        parallelism,
+    )
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], published: str) -> dict[str, int]:
+    """Copies the tables to a new folder under ``published`` and counts the rows of each copy.
+
+    The folder holds these tables and no others. Once all are complete, the table
+    ``{published}/current`` names the folder, so readers never meet half a publication.
+    """
+    folder = f"{published.rstrip('/')}/{uuid.uuid4().hex}"
+    counts = copy_tables(spark, tables, folder)
+    write_table(spark.createDataFrame([(folder,)], "folder string"), f"{published.rstrip('/')}/current")
+    return counts
+
+
 def snapshot_publish(
     spark: SparkSession, tables: Mapping[str, DataFrame], target: str, parallelism: int = 4
 ) -> DataFrame:
     """Copies every table to ``{target}/{name}``, replacing an older copy, and reports
     (table_name, row_count) counted from each copy as read back."""
-    root = target.rstrip("/")
-    counts = run_concurrently(
-        {name: (lambda df=df, name=name: copy_table(spark, df, f"{root}/{name}")) for name, df in tables.items()},
-        parallelism,
-    )
+    counts = copy_tables(spark, tables, target, parallelism)
     return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, row_count bigint")

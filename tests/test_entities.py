@@ -234,22 +234,3 @@ def test_jaccard_self_join_matches_brute_force_at_low_threshold(spark, odd):
     got = {(r.name_a, r.name_b) for r in jaccard_self_join(df, 0.5).collect()}
     expected = {(a, b) for i, a in enumerate(names) for b in names[i + 1:] if _brute_jaccard(a, b, 1, 2)}
     assert got == expected
-
-
-def test_learned_matching_keeps_exact_matches_and_finds_more(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from rollcall.plans import reports
-
-    out = jobs.learned_name_matching(spark, sf001).cache()
-    assert out.where(~F.col("exact_match")).count() > 0
-    assert out.where((F.col("match_probability") < 0.5) | (F.col("match_probability") > 1)).count() == 0
-    _, c, a = jobs._clean_and_totals(spark, sf001)
-    exact = (
-        reports.match_characters(c, a)
-        .where(F.char_length(F.trim("name")) >= 3)
-        .select("name", "publisher", "character_name")
-        .distinct()
-    )
-    found = out.where("exact_match").select("name", "publisher", "character_name")
-    assert exact.exceptAll(found).count() == 0

@@ -8,6 +8,7 @@ from rollcall.plans import sql as refsql
 from tests.oracle import assert_same_rows
 
 ORDERED = {
+    "clean_characters",
     "top_villains_per_publisher",
     "top_heroes_per_publisher",
     "bottom_villains_per_publisher",
