@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.inputs import read_documents, settled, tokenizer_file
-from rollcall.llm.token_counts import balanced, load_tokenizer
+from rollcall.llm.token_counts import load_tokenizer
 
 UNIT = 16
 _SALTS = 64
 _REMEMBERED = 500_000
 _ID_BYTES = 4
+_MARK = "\x00"
+_AT_ONCE = 10_000
 
 
 class PieceIds:
@@ -37,6 +39,7 @@ class PieceIds:
     def __init__(self, path: str) -> None:
         self._tokenizer = load_tokenizer(path)
         self._known: dict[str, bytes] = {"": b""}
+        self._mark = self._ids([_MARK])[0]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text. White space only separates words for this kind of tokenizer."""
@@ -52,10 +55,25 @@ class PieceIds:
         if len(self._known) + len(new) > _REMEMBERED:
             self._known = {"": b""}
             new = pieces
-        for batch in balanced((0, p) for p in new):
-            texts = [p for _, p in batch]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self._known.update((t, np.array(e.ids, "<u4").tobytes()) for t, e in zip(texts, encoded, strict=True))
+        ordered = list(new)
+        for start in range(0, len(ordered), _AT_ONCE):
+            texts = ordered[start : start + _AT_ONCE]
+            self._known.update(zip(texts, self._encode_all(texts), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. One call encodes them all with a mark between them, unless a text
+        holds the mark itself."""
+        ids = self._ids([f" {_MARK} ".join(texts)])[0]
+        cuts = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else []
+        if len(cuts) != len(texts) - 1:
+            return [found.tobytes() for found in self._ids(texts)]
+        ends = [*(cuts * _ID_BYTES).tolist(), len(ids) * _ID_BYTES]
+        starts = [0, *(end + _ID_BYTES for end in ends[:-1])]
+        joined = ids.tobytes()
+        return [joined[start:end] for start, end in zip(starts, ends, strict=True)]
 
 
 @lru_cache(maxsize=2)
