@@ -2,7 +2,8 @@
 
 import hashlib
 import os
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -181,11 +182,38 @@ def test_models_learn_from_labels_and_take_odd_texts(spark):
     scores = {r["doc_id"]: r["predicted"] for r in score_toxicity(new, fit_toxicity(labelled, iterations=30)).collect()}
     assert scores == {1: 1, 2: 0, 3: 0}
     good = labelled.where("label = 1").select("doc_id")
-    out = cross_entropy_difference(new.unionByName(labelled.select("doc_id", "text")), good, words=50, classes=20)
+    out = cross_entropy_difference(new.unionByName(labelled.select("doc_id", "text")), good)
     first = {r["doc_id"]: r["score"] for r in out.where("n_tokens < 10").collect()}
     assert first[1] > first[2] and first[3] == 0
 
 
+def test_language_scores_count_every_word_and_bigram(spark):
+    # More distinct words than any fixed list of frequent ones would hold.
+    texts = [*(" ".join(f"{w}{i * 7 % 900}" for w in _prose(i, 40).split()) for i in range(300)), None, "", "once only"]
+    good = set(range(0, 300, 3))
+    words = [(t or "").lower().split() for t in texts]
+    grams = [Counter([*w, *((a,) for a in ["^", *w][:-1]), *pairwise(["^", *w])]) for w in words]
+    counts = [sum((g for i, g in enumerate(grams) if i in chosen), Counter()) for chosen in (good, set(range(len(texts))))]
+    distinct = sum(isinstance(k, str) for k in counts[1])
+    sizes = [sum(n for k, n in c.items() if isinstance(k, str)) for c in counts]
+    assert distinct > 5_000
+
+    def losses(i: int) -> list[float]:
+        left = [sizes[0] - len(words[i]) * (i in good), sizes[1] - len(words[i])]
+        total = [0.0, 0.0]
+        for before, word in pairwise(["^", *words[i]]):
+            for m, scale in enumerate(((left[0] + 1) / (left[1] + 1), 1)):
+                n, context, both = (counts[m][k] - grams[i][k] * (m == 1 or i in good) for k in (word, (before,), (before, word)))
+                prior = scale * distinct / 10
+                total[m] -= np.log((both + prior * (n + scale) / (left[m] + scale * distinct)) / (context + prior)) / len(words[i])
+        return total
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    out = cross_entropy_difference(table, spark.createDataFrame([(i,) for i in good], "doc_id bigint")).collect()
+    found = {r["doc_id"]: (r["target_loss"], r["background_loss"]) for r in out}
+    assert len(out) == len(texts) and all(found[i] == pytest.approx(tuple(losses(i))) for i in range(len(texts)))
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     assert exact_duplicates(none).isEmpty() and simhash_components(none).isEmpty() and remove_repeated_spans(none).isEmpty()
