@@ -9,7 +9,8 @@ form groups.
 A list that fills up with links can't name them all. Links are therefore counted inside each
 group, block against block, without ever writing out the pairs. An audit compares a bounded
 sample of vectors with the whole table; if too many of their links cross group borders, the
-lists are enlarged and refined further.
+lists are enlarged and refined further. Where lists don't reach the recall, all
+vectors of a label are compared instead, block against block.
 
 Equal vectors are one vector until the end, and only vectors of the same label are compared.
 """
@@ -31,6 +32,7 @@ _ORDERINGS = 4
 _START_BLOCK = 256
 _COUNT_BLOCK = 1024
 _OFFERS = 3
+_COMPARED_BLOCK = 2048
 _EDGES = "src bigint, dst bigint, sim double"
 
 
@@ -147,8 +149,8 @@ def _components(points: DataFrame, graph: DataFrame, threshold: float) -> DataFr
     return settled(found.select(F.col("node").cast("bigint").alias("id"), "component"))
 
 
-def _audited_recall(points: DataFrame, components: DataFrame, threshold: float, rows: int) -> float:
-    """Share of a sample's links, found by comparing it with every vector, that lie within groups."""
+def _sampled_links(points: DataFrame, threshold: float, rows: int) -> DataFrame:
+    """All links of a sample of vectors, found by comparing it with every vector; ``dst`` is in the sample."""
     sample = points.orderBy(F.xxhash64("id"), "id").limit(rows).toArrow()
     spaces = np.array(sample["space"].to_pylist())
     units = {s: (sample.filter(pa.array(spaces == s))) for s in np.unique(spaces)}
@@ -164,12 +166,63 @@ def _audited_recall(points: DataFrame, components: DataFrame, threshold: float,
                     i, j = np.nonzero(sims >= threshold)
                     yield _edges(b.column("id").to_numpy()[at[i]], ids[j], sims[i, j])
 
-    true = points.mapInArrow(compare, _EDGES).where("src <> dst")
+    return points.mapInArrow(compare, _EDGES).where("src <> dst")
+
+
+def _recall(true: DataFrame, components: DataFrame) -> float:
+    """Share of a sample's links that lie within groups."""
     ends = [components.select(F.col("id").alias(e), F.col("component").alias(f"{e}_group")) for e in ("src", "dst")]
     inside = F.avg((F.col("src_group") == F.col("dst_group")).cast("double"))
     return true.join(ends[0], "src").join(ends[1], "dst").agg(F.coalesce(inside, F.lit(1.0))).first()[0]
 
 
+def _stars(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(centre, member)`` pairs that connect what the symmetric matrix ``linked`` connects."""
+    free, centres, members = linked.any(1), [], []
+    while free.any():
+        centre = int(free.argmax())
+        free[centre] = False
+        fresh = np.array([centre])
+        while len(fresh):
+            fresh = np.flatnonzero(linked[fresh].any(0) & free)
+            free[fresh] = False
+            centres.append(np.full(len(fresh), centre))
+            members.append(fresh)
+    return (np.concatenate(centres), np.concatenate(members)) if centres else (np.zeros(0, int), np.zeros(0, int))
+
+
+def _compare_cell(threshold: float, cell: pa.Table) -> pa.Table:
+    """Connects the vectors of a cell that are linked between its two blocks, or within its only one."""
+    ids, blocks, units = cell["id"].to_numpy(), cell["block"].to_numpy(), _units(cell["raw"])
+    i, j = cell["i"][0].as_py(), cell["j"][0].as_py()
+    left, right = np.flatnonzero(blocks == i), np.flatnonzero(blocks == j)
+    a, b = np.nonzero(units[left] @ units[right].T >= threshold)
+    a, b = left[a], right[b]
+    ends, at = np.unique(np.r_[a[a != b], b[a != b]], return_inverse=True)
+    linked = np.zeros((len(ends), len(ends)), bool)
+    linked[at[: len(at) // 2], at[len(at) // 2 :]] = True
+    src, dst = _stars(linked | linked.T)
+    return pa.Table.from_batches([_edges(ids[ends[src]], ids[ends[dst]], np.ones(len(src)))])
+
+
+def _compared_edges(points: DataFrame, threshold: float) -> DataFrame:
+    """Edges that connect all linked vectors, from comparing every pair within a space."""
+    sizes = points.groupBy("space").agg(F.ceil(F.count("*") / _COMPARED_BLOCK).alias("blocks"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        return _compare_cell(threshold, cell)
+
+    return _cells(points.join(sizes, "space"), "space").groupBy("space", "i", "j").applyInArrow(compare, _EDGES)
+
+
+def _cells(members: DataFrame, group: str) -> DataFrame:
+    """Deals each group into its number of ``blocks``; every pair of blocks ``i <= j`` is a cell."""
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    columns = [c for c in members.columns if c not in (group, "blocks")]
+    return other.select(group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), *columns, "block")
+
+
 def _count_links(threshold: float, cell: pa.Table) -> pa.Table:
     """Links between the two blocks of a cell, counting every copy of a vector."""
     ids, copies, blocks = (cell[c].to_numpy() for c in ("id", "copies", "block"))
@@ -194,12 +247,7 @@ def _links_within(points: DataFrame, components: DataFrame, threshold: float) ->
     """
     sizes = components.groupBy("component").agg(F.ceil(F.count("*") / _COUNT_BLOCK).alias("blocks"), F.count("*").alias("n"))
     members = components.join(sizes.where("n > 1").drop("n"), "component").join(points, "id")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
-    dealt = members.select("component", "id", "copies", "raw", "blocks", block)
-    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    cells = other.select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "copies", "raw", "block"
-    )
+    cells = _cells(members.select("component", "id", "copies", "raw", "blocks"), "component")
 
     def count(cell: pa.Table) -> pa.Table:
         return _count_links(threshold, cell)
@@ -231,15 +279,18 @@ def similar_vectors(
     points = settled(comparable.groupBy("space", "raw").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     plain = points.select("id", "space", "raw")
 
-    k = neighbours
+    true = _sampled_links(plain, threshold, audit_rows)
+    components, k = None, neighbours
     graph = _start(plain, k)
-    while True:
+    while k <= 8 * neighbours:
         for _ in range(rounds):
             graph = _refine(plain, graph, k)
         components = _components(plain, graph, threshold)
-        if k >= 8 * neighbours or _audited_recall(plain, components, threshold, audit_rows) >= least_recall:
+        if _recall(true, components) >= least_recall:
             break
-        k *= 2
+        components, k = None, 2 * k
+    if components is None:
+        components = _components(plain, settled(_compared_edges(plain, threshold)), threshold)
 
     counted = points.join(components, "id").join(_links_within(points.drop("space"), components, threshold), "id", "left")
     n_links = (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")

@@ -175,6 +175,25 @@ def test_links_between_vectors_match_all_pairs(spark):
     assert sum(found.values()) >= 0.9 * (linked.sum() - 300)
 
 
+def _pairs_among_many(pairs: int, others: int) -> np.ndarray:
+    rng = np.random.default_rng(8)
+    first = rng.standard_normal((pairs, 24))
+    return np.concatenate([first, first + 0.2 * rng.standard_normal(first.shape), rng.standard_normal((others, 24))])
+
+
+def _links_and_groups(spark, vectors: np.ndarray, **settings) -> tuple[np.ndarray, np.ndarray]:
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    rows = sorted(similar_vectors(table, **settings).collect())
+    return np.array([r["n_links"] for r in rows]), np.array([r["component_id"] for r in rows])
+
+
+def test_all_vectors_are_compared_where_lists_do_not_reach_the_recall(spark):
+    vectors = _pairs_among_many(600, 1_500)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links, _ = _links_and_groups(spark, vectors, neighbours=1, rounds=0, least_recall=1.0, audit_rows=len(vectors))
+    assert (n_links == (units @ units.T >= 0.93).sum(1) - 1).all()
+
+
 def test_models_learn_from_labels_and_take_odd_texts(spark):
     rows = [(i, _prose(i, 60) + (" vile brute" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
