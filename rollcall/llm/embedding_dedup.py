@@ -9,8 +9,8 @@ form groups.
 A list that fills up with links can't name them all. Links are therefore counted inside each
 group, block against block, without ever writing out the pairs. An audit compares a bounded
 sample of vectors with the whole table; if too many of their links cross group borders, the
-lists are enlarged and refined further. Where lists don't reach the recall, all
-vectors of a label are compared instead, block against block.
+lists are enlarged and refined further. Where lists don't reach the recall, or links are too rare
+for a sample to tell, all vectors of a label are compared instead, block against block.
 
 Equal vectors are one vector until the end, and only vectors of the same label are compared.
 """
@@ -33,6 +33,9 @@ _START_BLOCK = 256
 _COUNT_BLOCK = 1024
 _OFFERS = 3
 _COMPARED_BLOCK = 2048
+#: An audit needs so many vectors with links; its sample grows up to so many times for them.
+_LEAST_LINKED = 100
+_SAMPLE_GROWTH = 16
 _EDGES = "src bigint, dst bigint, sim double"
 
 
@@ -170,10 +173,10 @@ def _sampled_links(points: DataFrame, threshold: float, rows: int) -> DataFrame:
 
 
 def _recall(true: DataFrame, components: DataFrame) -> float:
-    """Share of a sample's links that lie within groups."""
+    """Share of a sampled vector's links that lie within its group, as a mean over the vectors."""
     ends = [components.select(F.col("id").alias(e), F.col("component").alias(f"{e}_group")) for e in ("src", "dst")]
-    inside = F.avg((F.col("src_group") == F.col("dst_group")).cast("double"))
-    return true.join(ends[0], "src").join(ends[1], "dst").agg(F.coalesce(inside, F.lit(1.0))).first()[0]
+    inside = F.avg((F.col("src_group") == F.col("dst_group")).cast("double")).alias("inside")
+    return true.join(ends[0], "src").join(ends[1], "dst").groupBy("dst").agg(inside).agg(F.avg("inside")).first()[0]
 
 
 def _stars(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -280,9 +283,14 @@ def similar_vectors(
     plain = points.select("id", "space", "raw")
 
     true = _sampled_links(plain, threshold, audit_rows)
+    n_points, drawn = plain.count(), audit_rows
+    while (linked := true.select("dst").distinct().count()) < _LEAST_LINKED and drawn < min(n_points, _SAMPLE_GROWTH * audit_rows):
+        drawn *= 4
+        true = _sampled_links(plain, threshold, drawn)
+
     components, k = None, neighbours
-    graph = _start(plain, k)
-    while k <= 8 * neighbours:
+    graph = _start(plain, k) if linked >= _LEAST_LINKED else None
+    while graph is not None and k <= 8 * neighbours:
         for _ in range(rounds):
             graph = _refine(plain, graph, k)
         components = _components(plain, graph, threshold)

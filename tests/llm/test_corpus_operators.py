@@ -187,6 +187,15 @@ def _links_and_groups(spark, vectors: np.ndarray, **settings) -> tuple[np.ndarra
     return np.array([r["n_links"] for r in rows]), np.array([r["component_id"] for r in rows])
 
 
+def test_isolated_pairs_in_a_large_label_are_found(spark):
+    vectors = _pairs_among_many(40, 8_000)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.93
+    n_links, groups = _links_and_groups(spark, vectors)
+    assert linked.sum() > len(vectors) + 60 and (n_links == linked.sum(1) - 1).all()
+    assert (groups[:40][linked[range(40), range(40, 80)]] < 40).all() and (groups[40:80] == groups[:40])[linked[range(40), range(40, 80)]].all()
+
+
 def test_all_vectors_are_compared_where_lists_do_not_reach_the_recall(spark):
     vectors = _pairs_among_many(600, 1_500)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
