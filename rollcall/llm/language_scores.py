@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.inputs import read_documents
-from rollcall.llm.toxicity import training_rows
+from rollcall.llm.toxicity import training_labels
 from rollcall.sources.tables import fresh_folder, write_and_read_back
 
 _CHUNK_TOKENS = 1_000_000
@@ -251,5 +251,5 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every stored document resembles those labelled as good rather than the corpus."""
     documents = read_documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    good = training_rows(documents, labels, "quality").where("label = 1")
+    good = training_labels(labels, "quality").where("label = 1")
     return cross_entropy_difference(documents, good.select("doc_id"))

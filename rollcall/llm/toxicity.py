@@ -1,136 +1,53 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 A text becomes the set of its hashed terms: each word, and the word's first letters, which
-catch inflected forms. Counts over all labelled rows pick the terms whose presence differs
-between the classes by more than chance. A factorization machine then learns a weight per
-term and a small vector per term whose products weigh pairs, so that an insult together with
-the mention of a group can count for more than the two apart.
-
-Term statistics cover every labelled training row. Only the machine itself is fitted on a
-bounded sample of them, ``max_fit_rows``.
+catch inflected forms. A factorization machine learns a weight per term and a small vector per
+term whose products weigh pairs, so that an insult together with the mention of a group can count
+for more than the two apart. All terms reach the machine; those that are as frequent in harmless
+texts as in toxic ones start with little influence, alone and in pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
-
-import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.inputs import read_documents, settled
+from rollcall.llm.factorization import FactorizationMachine, Places, Training, fit_machine, sampled_rows, score_rows
+from rollcall.llm.inputs import read_documents
 
-TERM_BITS = 20
 _STEM_LETTERS = (4, 6)
-_REMEMBERED = 600_000
 _EDGES = ".,;:!?\"'()[]{}<>*_#%&$-"
 
 
-@lru_cache(maxsize=_REMEMBERED)
-def word_terms(word: str) -> tuple[int, ...]:
-    """Hashed terms of a word: itself, and its first letters where it has more."""
-    word = word.strip(_EDGES)
-    stems = [word[:n] + "*" for n in _STEM_LETTERS if len(word) > n]
-    return tuple(xxhash.xxh3_64_intdigest(t) & ((1 << TERM_BITS) - 1) for t in (word, *stems) if t)
-
-
-def text_terms(text: str | None) -> set[int]:
-    return {t for word in set((text or "").lower().split()) for t in word_terms(word)}
-
-
-def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        terms = [sorted(text_terms(t.as_py())) for t in b.column("text")]
-        yield pa.record_batch(
-            [b.column("doc_id"), b.column("label"), pa.array(terms, pa.list_(pa.int32()))],
-            names=["doc_id", "label", "terms"],
-        )
-
-
-@dataclass(frozen=True)
-class FactorizationMachine:
-    """``places`` maps a hashed term to its row in ``weights`` and ``factors``."""
-
-    places: dict[int, int]
-    bias: float
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def score(self, text: str | None) -> float:
-        """The probability of label 1, from 0 to 1."""
-        at = [self.places[t] for t in text_terms(text) if t in self.places]
-        own = self.factors[sorted(at)]
-        pairs = 0.5 * float((own.sum(0) ** 2 - (own**2).sum(0)).sum())
-        logit = self.bias + float(self.weights[sorted(at)].sum()) + pairs
-        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-
-
-def _telling_terms(rows: DataFrame, positives: int, negatives: int, least_z: float, most_terms: int) -> list[int]:
-    """Terms whose share of documents differs between the classes by ``least_z`` deviations."""
-    counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("label").alias("p"), F.sum(1 - F.col("label")).alias("n")
-    )
-    share = (F.col("p") + F.col("n") + 1) / (positives + negatives + 2)
-    gap = F.abs(F.col("p") / positives - F.col("n") / negatives)
-    z = gap / F.sqrt(share * (1 - share) * (1 / positives + 1 / negatives))
-    best = counts.select("term", z.alias("z")).where(F.col("z") >= least_z).orderBy(F.desc("z"), "term")
-    return [r["term"] for r in best.limit(most_terms).collect()]
+def text_terms(places: Places, row: tuple) -> tuple[list[int], float, list[int]]:
+    """Places of a text's terms: its words, and the first letters of those that have more."""
+    words = {w.strip(_EDGES) for w in set((row[0] or "").lower().split())}
+    stems = {w[:n] + "*" for w in words for n in _STEM_LETTERS if len(w) > n}
+    return list({places[t] for t in words | stems if t}), 1.0, []
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     max_fit_rows: int = 20_000,
-    least_z: float = 5.0,
-    most_terms: int = 2_000,
-    factor_size: int = 4,
-    iterations: int = 60,
+    bits: int = 18,
+    training: Training = Training(clear_deviations=8.0),
 ) -> FactorizationMachine:
-    """Learns from ``labelled(doc_id, text, label)``, where label is 0, 1 or NULL (left out).
+    """Learns from the documents that ``labels(doc_id, label)`` marks 1 (toxic) or 0; a NULL label is left out.
 
-    Without both classes the model gives every text the share of label 1, or 0 without rows.
+    At most ``max_fit_rows`` labelled rows are used, drawn by a hash of their ids. Without both
+    labels the model gives every text the share of label 1, or 0 without rows.
     """
-    rows = labelled.where(F.col("label").isin(0, 1)).select("doc_id", "text", F.col("label").cast("int"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    rows = settled(rows.mapInArrow(_term_batches, f"doc_id {kind}, label int, terms array<int>"))
-    total, positives = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    terms = []
-    if 0 < positives < total:
-        terms = _telling_terms(rows, positives, total - positives, least_z, most_terms)
-    if not terms:
-        share = min(max(positives / max(total, 1), 1e-9), 1 - 1e-9)
-        return FactorizationMachine({}, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, factor_size)))
-
-    places = {t: i for i, t in enumerate(terms)}
-
-    @F.udf(VectorUDT())
-    def present(own: list[int]) -> SparseVector:
-        at = sorted(places[t] for t in own if t in places)
-        return SparseVector(len(places), at, [1.0] * len(at))
-
-    # Ordered by a hash of the id, so that the same rows are taken however they are stored.
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit_rows) if total > max_fit_rows else rows
-    train = settled(sample.select(F.col("label").cast("double"), present("terms").alias("features")))
-    model = FMClassifier(factorSize=factor_size, maxIter=iterations, stepSize=0.1, regParam=1e-4, seed=7).fit(train)
-    return FactorizationMachine(places, model.intercept, model.linear.toArray(), model.factors.toArray())
+    rows = sampled_rows(documents.select("doc_id", "text"), labels, max_fit_rows)
+    return fit_machine(rows, ("text",), text_terms, bits, training)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:
-    """``(doc_id, score, predicted)`` for every row; a NULL text scores like an empty one."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            scores = np.array([model.score(t.as_py()) for t in b.column("text")], float)
-            columns = [b.column("doc_id"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
-            yield pa.record_batch(columns, names=["doc_id", "score", "predicted"])
+    """``(doc_id, score, predicted)`` for every row; a NULL text scores like an empty one.
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int")
+    Whole texts are read, other columns are ignored, and an empty table gives an empty result.
+    """
+    return score_rows(documents, ("text",), text_terms, model, threshold)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -138,15 +55,14 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """``(doc_id, text, label)`` of the labelled documents outside the held-out quarter."""
-    known = labels.where(F.col(column).isNotNull() & ~held_out()).select("doc_id", F.col(column).alias("label"))
-    return documents.select("doc_id", "text").join(known, "doc_id")
+def training_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``(doc_id, label)`` of the labelled documents outside the held-out quarter."""
+    return labels.where(F.col(column).isNotNull() & ~held_out()).select("doc_id", F.col(column).alias("label"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every stored document, learned from the stored labels."""
     documents = read_documents(spark, folder)
-    model = fit_toxicity(training_rows(documents, spark.read.parquet(f"{folder}/labels.parquet"), "toxic"))
+    model = fit_toxicity(documents, training_labels(spark.read.parquet(f"{folder}/labels.parquet"), "toxic"))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

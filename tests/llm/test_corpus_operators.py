@@ -207,7 +207,7 @@ def test_models_learn_from_labels_and_take_odd_texts(spark):
     rows = [(i, _prose(i, 60) + (" vile brute" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
     new = spark.createDataFrame([(1, "you vile brute"), (2, "a quiet river"), (3, None)], "doc_id bigint, text string")
-    scores = {r["doc_id"]: r["predicted"] for r in score_toxicity(new, fit_toxicity(labelled, iterations=30)).collect()}
+    scores = {r["doc_id"]: r["predicted"] for r in score_toxicity(new, fit_toxicity(labelled, labelled)).collect()}
     assert scores == {1: 1, 2: 0, 3: 0}
     good = labelled.where("label = 1").select("doc_id")
     out = cross_entropy_difference(new.unionByName(labelled.select("doc_id", "text")), good)
