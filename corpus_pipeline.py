@@ -16,7 +16,7 @@ from rollcall.llm.inputs import tokenizer_file
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.sentence_dedup import remove_repeated_spans
 from rollcall.llm.simhash_dedup import simhash_components
-from rollcall.llm.toxicity import fit_toxicity, score_toxicity, training_rows
+from rollcall.llm.toxicity import fit_toxicity, score_toxicity, training_labels
 from rollcall.sources.tables import fresh_folder, write_and_read_back
 
 
@@ -29,7 +29,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that a model learned from the stored labels calls toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = score_toxicity(docs, fit_toxicity(training_rows(docs, labels, "toxic")))
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(labels, "toxic")))
     return _only(docs, scored.where("predicted = 0"))
 
 
