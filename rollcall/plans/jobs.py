@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.lists import parse_power_list, strip_apostrophes
-from rollcall.functions.names import base_name, name_key
+from rollcall.functions.names import base_name, fold_case, name_key
 from rollcall.functions.scores import map_score
 from rollcall.operators import matching
 from rollcall.operators.matching import join_folded, semi_join_small, tagged_union
@@ -418,11 +418,15 @@ def power_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_name_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue and wiki names of the same character, later drops included, learned from the
-    pairs in ``name_labels``."""
-    clean = staging.clean_characters(load_sources(spark, folder).characters)
+    """Catalogue and wiki names, in lower case, that denote the same character, later drops
+    included; learned from the pairs in ``name_labels``."""
+    s = load_sources(spark, folder)
     judged = spark.read.parquet(f"{folder.rstrip('/')}/name_labels.parquet")
-    return name_matching.learned_name_matching(clean, appearances_with_drops(spark, folder), judged)
+    found = name_matching.learned_name_matching(
+        staging.clean_characters(s.characters), appearances_with_drops(spark, folder), name_matching.lessons(judged), s.abilities
+    )
+    names = (fold_case("name").alias("catalogue_name"), fold_case("character_name").alias("wiki_name"))
+    return found.select("publisher", *names).distinct()
 
 
 def power_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:

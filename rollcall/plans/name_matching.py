@@ -3,25 +3,28 @@
 Names that are equal but for case always match. Other candidates share, within a publisher,
 nearly all their letters: the letters of the name, or of its words in sorted order, are equal
 after removing at most one letter from each. Such keys are almost whole names, so few names
-share one. A model learned from pairs judged by hand then decides on the candidates.
+share one. A model learned from pairs judged by hand then decides on the candidates. Its learned
+weights are applied as a column expression.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.names import fold_case
+from rollcall.functions.names import fold_case, name_key
 from rollcall.operators.learning import fit
 from rollcall.sources.tables import shared_work_root
 
 # Shorter names only match in all their letters: one letter less says too little about them.
 SHORTEST_WITH_SLIP = 4
 PAIR = ("publisher", "name", "character_name")
-FEATURES = ("letter_edits", "word_edits", "letter_share", "same_start", "both_known")
+FEATURES = ("letter_edits", "word_edits", "letter_share", "same_start", "both_known", "both_have_powers")
 
 
 def _words(name: str) -> Column:
@@ -58,12 +61,16 @@ def candidate_pairs(catalogue: DataFrame, wiki: DataFrame) -> DataFrame:
     return left.join(right, ["publisher", "key"]).select(*PAIR).distinct()
 
 
-def _with_features(pairs: DataFrame, catalogue: DataFrame, wiki: DataFrame) -> DataFrame:
-    """How alike the two spellings are, and whether each already has an exact partner."""
+def _with_features(pairs: DataFrame, catalogue: DataFrame, wiki: DataFrame, powered: DataFrame) -> DataFrame:
+    """How alike the two spellings are, whether each already has an exact partner, and whether
+    both are names of their own in the table of powers, ``powered(powered_key)``."""
     left = catalogue.select("publisher", fold_case("name").alias("wiki_key"), F.lit(1.0).alias("wiki_known")).distinct()
     right = wiki.select("publisher", fold_case("character_name").alias("name_key"), F.lit(1.0).alias("name_known")).distinct()
     keyed = pairs.withColumn("name_key", fold_case("name")).withColumn("wiki_key", fold_case("character_name"))
     known = keyed.join(left, ["publisher", "wiki_key"], "left").join(right, ["publisher", "name_key"], "left")
+    for side in ("name_key", "wiki_key"):
+        one = powered.select(F.col("powered_key").alias(side), F.lit(1.0).alias(f"{side}_powered"))
+        known = known.join(one, side, "left")
     a, b = _letters("name"), _letters("character_name")
     longer = F.greatest(F.char_length(a), F.char_length(b), F.lit(1))
     letter_edits = F.levenshtein(a, b)
@@ -75,21 +82,36 @@ def _with_features(pairs: DataFrame, catalogue: DataFrame, wiki: DataFrame) -> D
         (1 - F.least(letter_edits, word_edits) / longer).alias("letter_share"),
         (F.substring(a, 1, 1) == F.substring(b, 1, 1)).cast("double").alias("same_start"),
         (F.coalesce("wiki_known", F.lit(0.0)) * F.coalesce("name_known", F.lit(0.0))).alias("both_known"),
+        (F.coalesce("name_key_powered", F.lit(0.0)) * F.coalesce("wiki_key_powered", F.lit(0.0))).alias("both_have_powers"),
     )
 
 
-def learned_name_matching(clean: DataFrame, appearances: DataFrame, judged: DataFrame, threshold: float = 0.5) -> DataFrame:
+def lessons(judged: DataFrame) -> DataFrame:
+    """The judgements to learn from: pairs whose smallest ``label_id`` is even only measure."""
+    pair = ["publisher", fold_case("catalogue_name").alias("catalogue_key"), fold_case("wiki_name").alias("wiki_key")]
+    aside = judged.groupBy(*pair).agg(F.min("label_id").alias("first")).where("first % 2 = 0")
+    same = [judged["publisher"].eqNullSafe(aside["publisher"])]
+    same += [fold_case(judged[c]).eqNullSafe(aside[k]) for c, k in (("catalogue_name", "catalogue_key"), ("wiki_name", "wiki_key"))]
+    return judged.join(aside, same, "left_anti")
+
+
+def learned_name_matching(
+    clean: DataFrame, appearances: DataFrame, judged: DataFrame, abilities: DataFrame | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Pairs of catalogue and wiki names of one publisher that denote the same character.
 
     ``judged(publisher, catalogue_name, wiki_name, same_character)`` holds pairs judged by hand;
     undecided ones are left out, and pairs equal but for case teach nothing. Without both kinds
-    of judgement only exact matches are returned. Output: name, publisher, character_name,
-    similarity (share of letters in common order), match_probability (1 for exact matches),
-    exact_match.
+    of judgement only exact matches are returned. Two names that ``abilities`` both knows are
+    more likely two characters. Output: name, publisher, character_name, similarity (share of
+    letters in common order), match_probability (1 for exact matches), exact_match.
     """
     shared_work_root(clean.sparkSession)
     catalogue = clean.where("name is not null and publisher is not null").select("publisher", "name").distinct().checkpoint()
     wiki = appearances.where("character_name is not null").select("publisher", "character_name").distinct().checkpoint()
+    if abilities is None:
+        abilities = clean.where("false")
+    powered = abilities.where("name is not null").select(name_key("name").alias("powered_key")).distinct().checkpoint()
 
     folded = catalogue.withColumn("key", fold_case("name"))
     exact = folded.join(wiki.withColumn("key", fold_case("character_name")), ["publisher", "key"]).select(
@@ -97,20 +119,21 @@ def learned_name_matching(clean: DataFrame, appearances: DataFrame, judged: Data
         F.lit(True).alias("exact_match"),
     )
     spelled_differently = fold_case("name") != fold_case("character_name")
-    lessons = judged.where("same_character is not null").select(
+    known = judged.where("same_character is not null").select(
         "publisher",
         F.col("catalogue_name").alias("name"),
         F.col("wiki_name").alias("character_name"),
         F.col("same_character").cast("double").alias("label"),
     )
-    lessons = _with_features(lessons.where(spelled_differently), catalogue, wiki).na.drop().checkpoint()
-    if lessons.select("label").distinct().count() < 2:
+    known = _with_features(known.where(spelled_differently), catalogue, wiki, powered).na.drop().checkpoint()
+    if known.select("label").distinct().count() < 2:
         return exact
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = fit(lessons, [assembler, LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001)])
-    candidates = _with_features(candidate_pairs(catalogue, wiki).where(spelled_differently), catalogue, wiki)
-    scored = model.transform(candidates).withColumn("match_probability", vector_to_array("probability")[1])
-    found = scored.where(F.col("match_probability") >= threshold).select(
+    model = fit(known, [assembler, LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001)]).stages[-1]
+    weighted = [F.lit(float(w)) * F.col(f) for w, f in zip(model.coefficients, FEATURES, strict=True)]
+    probability = 1 / (1 + F.exp(-reduce(add, weighted, F.lit(float(model.intercept)))))
+    candidates = _with_features(candidate_pairs(catalogue, wiki).where(spelled_differently), catalogue, wiki, powered)
+    found = candidates.withColumn("match_probability", probability).where(F.col("match_probability") >= threshold).select(
         "name", "publisher", "character_name", F.col("letter_share").alias("similarity"), "match_probability",
         F.lit(False).alias("exact_match"),
     )

@@ -3,14 +3,30 @@
 from pyspark.sql import functions as F
 
 from rollcall.plans import jobs, reports
-from rollcall.plans.name_matching import candidate_pairs, learned_name_matching
+from rollcall.plans.name_matching import candidate_pairs, learned_name_matching, lessons
 
 
 def test_every_exact_match_is_kept(spark, sf001):
     out = jobs.learned_name_matching(spark, sf001)
     clean, totals = jobs.clean_characters(spark, sf001), jobs.appearances_with_drops(spark, sf001)
-    exact = reports.match_characters(clean, totals).select("name", "publisher", "character_name").distinct()
-    assert exact.exceptAll(out.where("exact_match").select("name", "publisher", "character_name")).count() == 0
+    exact = reports.match_characters(clean, totals).select("publisher", F.lower("name"), F.lower("character_name")).distinct()
+    assert exact.exceptAll(out).count() == 0 and out.count() == out.distinct().count()
+
+
+def test_pairs_set_aside_are_told_apart(spark, sf001):
+    """At least 80% of the true pairs that nothing was learned from are found, and few false ones."""
+    folder = sf001.replace("sf0.01", "sf0.1")
+    judged = spark.read.parquet(f"{folder}/name_labels.parquet")
+    pair = ["publisher", F.lower("catalogue_name").alias("catalogue_name"), F.lower("wiki_name").alias("wiki_name")]
+    aside = judged.groupBy(*pair).agg(
+        F.min("label_id").alias("first"), F.count_if(F.col("same_character").isNull()).alias("open"),
+        F.count_distinct("same_character").alias("kinds"), F.bool_or("same_character").alias("same"),
+    ).where("first % 2 = 0 and open = 0 and kinds = 1 and catalogue_name != wiki_name")
+    assert lessons(judged).join(aside.withColumn("label_id", F.col("first")), "label_id").isEmpty()
+    found = jobs.learned_name_matching(spark, folder).withColumn("found", F.lit(1))
+    told = aside.join(found, ["publisher", "catalogue_name", "wiki_name"], "left").groupBy("same").agg(F.count("found") / F.count("*"))
+    shares = dict(told.collect())
+    assert shares[True] >= 0.8 and shares[False] <= 0.15
 
 
 def test_held_out_judgements(spark, sf001):
