@@ -102,7 +102,7 @@ def _restored(data: bytes, n: int) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk, with its documents as numbers of words and the hashes of the words."""
-    numbers, ids, target, tokens, size, made = _Numbers(), [], [], [], 0, 0
+    numbers, ids, tokens, size, made = _Numbers(), [], [], 0, 0
     kind = pa.int64()
 
     def chunk() -> pa.RecordBatch:
@@ -110,7 +110,6 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = {
             "chunk": pa.array([TaskContext.get().partitionId() << 32 | made]),
             "doc_ids": pa.array([ids], pa.list_(kind)),
-            "is_target": pa.array([target], pa.list_(pa.bool_())),
             "lengths": pa.array([[len(t) for t in tokens]], pa.list_(pa.int64())),
             "tokens": pa.array([_stored(np.concatenate(tokens))], pa.binary()),
             "words": pa.array([np.fromiter(hashes, np.uint64, len(numbers)).tobytes()], pa.binary()),
@@ -119,14 +118,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for b in batches:
         kind = b.column("doc_id").type
-        for doc_id, text, good in zip(b.column("doc_id").to_pylist(), b.column("text"), b.column("is_target").to_pylist(), strict=True):
+        for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text"), strict=True):
             ids.append(doc_id)
-            target.append(good)
             tokens.append(np.fromiter(map(numbers.__getitem__, (text.as_py() or "").lower().split()), np.int32))
             size += len(tokens[-1])
             if size >= _CHUNK_TOKENS:
                 yield chunk()
-                numbers, ids, target, tokens, size, made = _Numbers(), [], [], [], 0, made + 1
+                numbers, ids, tokens, size, made = _Numbers(), [], [], 0, made + 1
     if ids:
         yield chunk()
 
@@ -215,6 +213,16 @@ def _score(chunk: pa.Table, totals: pa.Table, parts: int, sizes: tuple[int, int,
     return pa.table(columns, names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
 
+def _with_targets(chunks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Adds which documents of a chunk are targets; only ids are shuffled for it."""
+    marked = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id is not null").distinct()
+    ids = chunks.select("chunk", F.posexplode("doc_ids").alias("place", "doc_id"))
+    found = ids.join(marked, F.col("doc_id") == F.col("target_id"), "left")
+    marks = F.sort_array(F.collect_list(F.struct("place", F.col("target_id").isNotNull().alias("is_target"))))
+    marks = found.groupBy("chunk").agg(marks["is_target"].alias("is_target"))
+    return chunks.join(write_and_read_back(marks, fresh_folder(chunks.sparkSession, "target_marks")), "chunk")
+
+
 def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, weight: float = 0.1) -> DataFrame:
     """``(doc_id, n_tokens, target_loss, background_loss, score)`` for every row of ``documents``.
 
@@ -223,15 +231,11 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, weight
     """
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
-    marked = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id is not null").distinct()
     rows = documents.select("doc_id", "text")
-    flagged = rows.join(marked, rows["doc_id"] == marked["target_id"], "left").select(
-        "doc_id", "text", F.col("target_id").isNotNull().alias("is_target")
-    )
     parts = max(_LEAST_PARTS, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _PART_BYTES)
 
-    texts = f"chunk bigint, doc_ids array<{kind}>, is_target array<boolean>, lengths array<bigint>, tokens binary, words binary"
-    chunks = write_and_read_back(flagged.mapInArrow(_chunks, texts), fresh_folder(spark, "text_chunks"))
+    texts = f"chunk bigint, doc_ids array<{kind}>, lengths array<bigint>, tokens binary, words binary"
+    chunks = _with_targets(write_and_read_back(rows.mapInArrow(_chunks, texts), fresh_folder(spark, "text_chunks")), target_ids)
     asked = chunks.drop("doc_ids").mapInArrow(partial(_ask, parts), "chunk bigint, part bigint, keys binary, background binary, target binary")
     totals = write_and_read_back(asked.groupBy("part").applyInArrow(_add_up, _TOTALS), fresh_folder(spark, "gram_totals"))
 

@@ -128,8 +128,10 @@ def remove_repeated_spans(documents: DataFrame, span: int = 2, min_words: int =
     a NULL text stays NULL. Ids are expected to be unique: rows that share an id also share
     their removals. A NULL id orders first and its text is left as it is.
     """
-    spans = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _span_batches(span, min_words), "doc_id bigint, at int, hash bigint"
+    spans = settled(
+        documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+            _span_batches(span, min_words), "doc_id bigint, at int, hash bigint"
+        )
     )
     place = F.struct("doc_id", "at")
     repeated = spans.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
