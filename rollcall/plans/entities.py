@@ -3,16 +3,18 @@ near-identical spellings, near-duplicate catalogue names, and approximate counts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.lists import parse_power_list
 from rollcall.functions.names import fold_case, name_key
 from rollcall.operators.graph import connected_components
+from rollcall.operators.neighbours import nearest_sets
 from rollcall.operators.similarity import edit_distance_one_links, jaccard_self_join
 from rollcall.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
 from rollcall.plans.profiling import cross_source_coverage
 from rollcall.plans.staging import wiki_rows
+from rollcall.sources.tables import shared_work_root
 
 UNKNOWN_REAL_NAME = "-"
 
@@ -83,3 +85,31 @@ def approx_top_powers(abilities: DataFrame, k: int = 10) -> DataFrame:
     return approx_top_items(mentions, "superpower", k)
 
 
+
+
+def similar_characters(mentions: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` other characters whose sets of powers are most alike: ``(name, rank, similar_name,
+    similarity)``, from ``mentions(name, superpower)``.
+
+    A character is a name in lower case. Characters with equal powers are compared as one set,
+    so however many share a set, each needs only a few of the others.
+    """
+    shared_work_root(mentions.sparkSession)
+    named = mentions.where("name is not null").select(fold_case("name").alias("name"), "superpower")
+    held = named.groupBy("name").agg(F.array_sort(F.collect_set("superpower")).alias("items")).where(F.size("items") > 0)
+    held = held.withColumn("set_id", F.xxhash64("items")).checkpoint()
+    sets = held.groupBy("set_id").agg(F.first("items").alias("items"))
+    near = nearest_sets(sets, k).unionByName(sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity")))
+
+    # One member more than needed stands for a set, since a character is not similar to itself.
+    first = Window.partitionBy("set_id").orderBy("name")
+    members = held.select("set_id", "name").withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+    offers = near.join(members.select(F.col("set_id").alias("other_id"), F.col("name").alias("similar_name")), "other_id")
+    best = Window.partitionBy("set_id").orderBy(F.desc("similarity"), "similar_name")
+    offers = offers.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    ranked = F.array_sort(F.collect_list(F.struct("n", "similar_name", "similarity")))
+    lists = offers.groupBy("set_id").agg(ranked.alias("offers"))
+    own = held.select("name", "set_id").join(lists, "set_id")
+    others = F.slice(F.filter("offers", lambda o: o["similar_name"] != F.col("name")), 1, k)
+    found = own.select("name", F.posexplode(others).alias("place", "o"))
+    return found.select("name", (F.col("place") + 1).alias("rank"), "o.similar_name", "o.similarity")

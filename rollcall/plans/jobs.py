@@ -15,7 +15,7 @@ from rollcall.functions.scores import map_score
 from rollcall.operators import matching
 from rollcall.operators.matching import join_folded, semi_join_small, tagged_union
 from rollcall.operators.ranking import sort_rows
-from rollcall.plans import entities, models, name_matching, pages, profiling, refresh, reports, staging
+from rollcall.plans import activity, entities, models, name_corrections, name_matching, pages, profiling, refresh, reports, staging
 from rollcall.sources.loader import load_drops, load_sources
 from rollcall.sources import tables as tables_io
 from rollcall.sources.schemas import WIKI_PUBLISHERS
@@ -180,9 +180,41 @@ def extend_page_history(spark: SparkSession, target: str, batches: dict[int, Dat
 
 def page_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The history of every wiki page over the wiki tables and their later drops."""
+    return extend_page_history(spark, target or fresh_folder(spark, "page_history"), _scrape_batches(spark, folder))
+
+
+def appearances_cube(spark: SparkSession, folder: str) -> DataFrame:
+    s = load_sources(spark, folder)
+    return pages.appearances_cube(staging.wiki_rows(s.dc_data, s.marvel_data))
+
+
+def _scrape_batches(spark: SparkSession, folder: str) -> dict[int, DataFrame]:
+    """The scrapes of both wikis: batch 0 the wiki tables, batch 1 their later drops."""
     s, drops = load_sources(spark, folder), load_drops(spark, folder)
-    batches = {0: staging.wiki_rows(s.dc_data, s.marvel_data), 1: staging.wiki_rows(drops["dc_data"], drops["marvel_data"])}
-    return extend_page_history(spark, target or fresh_folder(spark, "page_history"), batches)
+    return {0: staging.wiki_rows(s.dc_data, s.marvel_data), 1: staging.wiki_rows(drops["dc_data"], drops["marvel_data"])}
+
+
+def _all_scrapes(spark: SparkSession, folder: str) -> DataFrame:
+    earlier, later = (rows.withColumn("batch", F.lit(n)) for n, rows in _scrape_batches(spark, folder).items())
+    return earlier.unionByName(later)
+
+
+def wiki_state_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.wiki_state_by_day(_all_scrapes(spark, folder))
+
+
+def recently_scraped_characters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stores the daily summaries of the wiki tables and of their later drops, then reads them."""
+    target = target or fresh_folder(spark, "daily_summaries")
+    activity.add_summaries(target, _scrape_batches(spark, folder))
+    return activity.recently_scraped_characters(spark, target)
+
+
+def correct_wiki_names(spark: SparkSession, folder: str, review: str | None = None) -> DataFrame:
+    """Appearances under corrected names; contested names are written to the ``review`` table."""
+    judged = spark.read.parquet(f"{folder.rstrip('/')}/name_labels.parquet")
+    write_table(name_corrections.contested_names(judged), review or fresh_folder(spark, "review/names"))
+    return name_corrections.correct_wiki_names(_all_scrapes(spark, folder), judged)
 
 
 # Quality and profiling jobs.
@@ -429,6 +461,14 @@ def learned_name_matching(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("publisher", *names).distinct()
 
 
+def similar_characters(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.similar_characters(staging.character_power_mentions(load_sources(spark, folder).abilities))
+
+
+def frequent_power_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return models.frequent_power_sets(staging.character_power_mentions(load_sources(spark, folder).abilities))
+
+
 def power_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.power_cooccurrence(load_sources(spark, folder).abilities)
 

@@ -3,14 +3,19 @@ from powers and stats, and archetypes of power sets."""
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.lists import parse_power_list
+from rollcall.functions.names import fold_case
 from rollcall.functions.scores import is_integer_text, map_score
 from rollcall.operators.learning import STATS, feature_stages, fit, with_missing_flags
 from rollcall.sources.tables import shared_work_root
@@ -104,3 +109,19 @@ def power_profile_clusters(abilities: DataFrame, k: int = 8) -> DataFrame:
     return per_name.join(sizes, "archetype").join(labels, "archetype", "left").select(
         "name", "archetype", "archetype_size", "top_powers"
     )
+
+
+def frequent_power_sets(mentions: DataFrame, least_share: float = 0.1, least_powers: int = 3) -> DataFrame:
+    """``(powers, n_characters)``: every set of at least ``least_powers`` powers that at least
+    ``least_share`` of the characters hold in full, by FP-growth.
+
+    ``mentions(name, superpower)`` has one row per mention; a character is a name in lower case.
+    """
+    shared_work_root(mentions.sparkSession)
+    named = mentions.where("name is not null and superpower is not null")
+    held = named.groupBy(fold_case("name").alias("name")).agg(F.collect_set("superpower").alias("items")).checkpoint()
+    least = math.ceil(Fraction(str(least_share)) * held.count())
+    # Slightly less support than asked for, so that rounding loses no set.
+    found = FPGrowth(itemsCol="items", minSupport=least_share * (1 - 1e-9)).fit(held).freqItemsets
+    sets = found.where((F.size("items") >= least_powers) & (F.col("freq") >= least))
+    return sets.select(F.array_sort("items").alias("powers"), F.col("freq").alias("n_characters"))

@@ -112,3 +112,67 @@ def page_history(scrapes: DataFrame) -> DataFrame:
     starts = seen.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before").checkpoint()
     versions = _with_neighbour(starts, "extracted_at", "valid_to", earlier=False)
     return versions.select(*PAGE, "state.*", F.col("extracted_at").alias("valid_from"), "valid_to")
+
+
+CUBE = ("publisher", "align", "alive", "year")
+
+
+def appearances_cube(wiki: DataFrame) -> DataFrame:
+    """Pages and appearances by every subset of publisher, alignment, status and year of debut.
+
+    ``grouped_by`` names the columns of a row's subset; the others are NULL. Pages are counted by
+    all four columns first, so only those counts are repeated for the sixteen subsets.
+    """
+    latest = latest_state(wiki, ("align", "alive", "year", "appearances"))
+    cells = latest.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("n_pages"), F.sum("appearances").alias("appearances"))
+    totals = cells.cube(*CUBE).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("grouped_by"),
+        F.sum("n_pages").alias("n_pages"),
+        F.sum("appearances").alias("appearances"),
+    )
+    return totals.select("grouped_by", *CUBE, "n_pages", "appearances")
+
+
+def _settled_scrapes(scrapes: DataFrame, *columns: str) -> DataFrame:
+    """One row per page and time; of several, the one of the highest ``batch`` counts."""
+    latest = F.max(F.struct("batch", *columns)).alias("s")
+    return scrapes.groupBy(*PAGE, "extracted_at").agg(latest).select(*PAGE, "extracted_at", *[f"s.{c}" for c in columns])
+
+
+def wiki_state_by_day(scrapes: DataFrame) -> DataFrame:
+    """Pages, their status and their appearances as they stood at the end of each UTC day.
+
+    A page changes the totals only on days on which it was scraped, by the difference to its
+    state before. Those differences are added up per day and then over the days, so no page is
+    repeated for days without news, and late scrapes count by their own time.
+    """
+    day = F.expr("date_from_unix_date(cast(floor(unix_seconds(extracted_at) / 86400) as int))").alias("day")
+    known = _settled_scrapes(scrapes, "alive", "appearances")
+    state = F.max_by(F.struct("alive", "appearances"), "extracted_at").alias("now")
+    daily = known.groupBy(*PAGE, day).agg(state)
+    before = F.lag("now").over(Window.partitionBy(*PAGE).orderBy("day"))
+
+    def measures(s: str) -> dict[str, Column]:
+        return {
+            "n_pages": F.col(s).isNotNull(),
+            "n_living": F.col(f"{s}.alive") == "Living Characters",
+            "n_deceased": F.col(f"{s}.alive") == "Deceased Characters",
+            "appearances": F.col(f"{s}.appearances"),
+            "n_known": F.col(f"{s}.appearances").isNotNull(),
+        }
+
+    now, then = measures("now"), measures("before")
+    change = [F.sum(F.coalesce(now[m].cast("bigint"), F.lit(0)) - F.coalesce(then[m].cast("bigint"), F.lit(0))).alias(m) for m in now]
+    changes = daily.withColumn("before", before).groupBy("publisher", "day").agg(*change)
+    days = changes.groupBy("publisher").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    so_far = Window.partitionBy("publisher").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.join(changes, ["publisher", "day"], "left").select("publisher", "day", *[F.sum(m).over(so_far).alias(m) for m in now])
+    return totals.withColumn("appearances", F.when(F.col("n_known") > 0, F.col("appearances"))).drop("n_known")
+
+
+def status_changes(scrapes: DataFrame) -> DataFrame:
+    """Scrapes whose ``alive`` differs from that of the page's scrape just before, which gives
+    ``alive_before``. Scrapes without a status are passed over."""
+    rows = _settled_scrapes(scrapes, "alive", "name").where("alive is not null").withColumn("hour", F.date_trunc("hour", "extracted_at"))
+    seen = _with_neighbour(rows, "alive", "alive_before", earlier=True).where("alive != alive_before")
+    return seen.select(*PAGE, F.col("extracted_at").alias("changed_at"), "name", "alive_before", "alive")

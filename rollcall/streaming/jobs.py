@@ -9,6 +9,8 @@ the resulting table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +18,12 @@ from pyspark.sql import types as T
 from rollcall.functions.lists import parse_power_list
 from rollcall.functions.names import base_name
 from rollcall.operators.matching import tagged_union
-from rollcall.plans import reports, staging
+from rollcall.plans import pages, reports, staging
 from rollcall.plans.profiling import LATEST_COLUMNS
 from rollcall.sources.loader import read_source
-from rollcall.sources.schemas import SOURCE_SCHEMAS, WIKI_PUBLISHERS
-from rollcall.sources.tables import fresh_folder, read_table, shared_work_root, write_table
-from rollcall.streaming.changelog import read_current, write_changes
+from rollcall.sources.schemas import LATER_DROPS, SOURCE_SCHEMAS, WIKI_PUBLISHERS
+from rollcall.sources.tables import fresh_folder, read_table, shared_work_root, table_exists, write_table
+from rollcall.streaming.changelog import BATCH_COLUMN, read_current, write_changes
 
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -256,6 +258,63 @@ def run_latest_pages(spark, paths, state_dir, output, max_files=None) -> DataFra
     return read_current(spark, output, ["publisher", "page_id"], LATEST_SCHEMA)
 
 
+STATUS_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("publisher", T.StringType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("alive_before", T.StringType()),
+        T.StructField("alive", T.StringType()),
+    ]
+)
+_SCRAPE_SCHEMA = "publisher string, page_id bigint, extracted_at timestamp, batch int, alive string, name string"
+
+
+def run_deaths_and_returns(spark, paths, state_dir, output, max_files=None) -> DataFrame:
+    """Changes of the pages' status, over the wiki tables and their later drops.
+
+    A late scrape takes its place by time, so it can add changes and disprove others. Every
+    micro-batch therefore stores its scrapes, then works out all changes of the pages it
+    touched. A page's changes are those of its newest batch. Repeating a batch after a stop
+    rewrites the same files.
+    """
+    streams = []
+    for table, publisher in WIKI_PUBLISHERS.items():
+        for batch, name in enumerate((table, LATER_DROPS[table])):
+            reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+            if max_files:
+                reader = reader.option("maxFilesPerTrigger", max_files)
+            rows = reader.parquet(paths[name])
+            streams.append(
+                rows.select(F.lit(publisher).alias("publisher"), "page_id", "extracted_at", F.lit(batch).alias("batch"), "alive", "name")
+            )
+    scrapes, changes, touched = (f"{output}/{part}" for part in ("scrapes", "changes", "pages"))
+
+    def report(rows: DataFrame, batch_id: int) -> None:
+        write_changes(rows, batch_id, scrapes)
+        stored = spark.read.schema(f"{_SCRAPE_SCHEMA}, {BATCH_COLUMN} bigint").parquet(scrapes).where(F.col(BATCH_COLUMN) <= batch_id)
+        new = stored.where(F.col(BATCH_COLUMN) == batch_id).select(*pages.PAGE).distinct()
+        write_changes(new, batch_id, touched)
+        found = pages.status_changes(stored.join(new, list(pages.PAGE), "left_semi"))
+        write_changes(found.select(*STATUS_CHANGE_SCHEMA.fieldNames()), batch_id, changes)
+
+    query = (
+        reduce(DataFrame.unionByName, streams)
+        .writeStream.foreachBatch(report)
+        .option("checkpointLocation", state_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    if not table_exists(spark, touched):
+        return spark.createDataFrame([], STATUS_CHANGE_SCHEMA)
+    newest = spark.read.schema(f"publisher string, page_id bigint, {BATCH_COLUMN} bigint").parquet(touched)
+    newest = newest.groupBy(*pages.PAGE).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    known = spark.read.schema(T.StructType([*STATUS_CHANGE_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(changes)
+    return known.join(newest, [*pages.PAGE, BATCH_COLUMN], "left_semi").select(*STATUS_CHANGE_SCHEMA.fieldNames())
+
+
 WIKI = ("dc_data", "marvel_data")
 
 
@@ -292,3 +351,8 @@ def hourly_scrape_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_pages(spark: SparkSession, folder: str) -> DataFrame:
     return run_latest_pages(spark, folder_paths(folder, WIKI), *_dirs(spark, "latest_pages"))
+
+
+def stream_deaths_and_returns(spark: SparkSession, folder: str) -> DataFrame:
+    tables = (*WIKI, *LATER_DROPS.values())
+    return run_deaths_and_returns(spark, folder_paths(folder, tables), *_dirs(spark, "deaths_and_returns"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-SOURCE_TABLES = ("character_info", "dc_data", "marvel_data", "hero_abilities", "dc_drop", "marvel_drop")
+SOURCE_TABLES = ("character_info", "dc_data", "marvel_data", "hero_abilities", "dc_drop", "marvel_drop", "name_labels")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.plans import sql as refsql
-from rollcall.sources.loader import read_source
+from rollcall.sources.loader import load_drops, read_source
+from rollcall.sources.schemas import LATER_DROPS
 from rollcall.streaming import jobs as sj
 from tests.oracle import assert_same_rows, normalise, spark_rows
 
@@ -14,8 +15,13 @@ FIRST_PHASE = (3, 1)
 SECOND_PHASE = (4, 0, 2)
 
 
+def _rows(spark, folder, table):
+    drops = {drop: rows for drop, rows in zip(LATER_DROPS.values(), load_drops(spark, folder).values(), strict=True)}
+    return drops[table] if table in drops else read_source(spark, folder, table)
+
+
 def _feed(spark, folder, table, dest, parts):
-    df = read_source(spark, folder, table).withColumn("__part", F.monotonically_increasing_id() % PARTS)
+    df = _rows(spark, folder, table).withColumn("__part", F.monotonically_increasing_id() % PARTS)
     for p in parts:
         df.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("append").parquet(f"{dest}/{table}")
 
@@ -81,6 +87,14 @@ def test_latest_pages(spark, odd, scratch_dir):
     assert_same_rows(out, odd, refsql.load("stream_latest_pages"))
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_deaths_and_returns(spark, request, which, scratch_dir):
+    folder = request.getfixturevalue(which)
+    tables = (*WIKI, *LATER_DROPS.values())
+    out = _two_phase(spark, folder, tables, scratch_dir, lambda p, s, o: sj.run_deaths_and_returns(spark, p, s, o, max_files=1))
+    assert assert_same_rows(out, folder, refsql.load("stream_deaths_and_returns"))
+
+
 def test_folder_jobs_read_single_file_tables(spark, sf0001):
     out = sj.stream_appearance_totals(spark, sf0001)
     assert_same_rows(out, sf0001, refsql.load("stream_appearance_totals"))
