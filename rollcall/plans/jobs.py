@@ -19,7 +19,7 @@ from rollcall.plans import activity, entities, models, name_corrections, name_ma
 from rollcall.sources.loader import load_drops, load_sources
 from rollcall.sources import tables as tables_io
 from rollcall.sources.schemas import WIKI_PUBLISHERS
-from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, table_exists, write_table
+from rollcall.sources.tables import fresh_folder, read_newest, read_table, write_and_read_back, write_newest, write_table
 
 
 def clean_characters(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,20 +316,18 @@ def publisher_alignment_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_latest_pages(spark: SparkSession, target: str, batches: list[DataFrame]) -> DataFrame:
     """Merges each batch of wiki rows into the page table at ``target``, newer scrape wins.
 
-    A table that is already there is merged into, so batches may come in separate calls.
-
-    The merged table is checkpointed to the shared checkpoint folder before it replaces
-    ``target``, which cuts its lineage to the old table it was read from.
+    A table that is already there is merged into, so batches may come in separate calls. Every
+    batch writes a new version of the table; ``read_newest`` gives the last complete one, so a
+    stop part-way leaves the table as it was before the batch.
     """
-    exists = table_exists(spark, target)
+    table = read_newest(spark, target)
     for batch in batches:
-        if exists:
-            merged = profiling.merge_latest(read_table(spark, target), batch)
-        else:
+        if table is None:
             merged = profiling.latest_versions(batch.select(*profiling.LATEST_COLUMNS))
-        write_table(merged.checkpoint(eager=True), target)
-        exists = True
-    return read_table(spark, target)
+        else:
+            merged = profiling.merge_latest(table, batch)
+        table = write_newest(merged, target)
+    return table
 
 
 def latest_page_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -65,6 +65,33 @@ def write_and_read_back(df: DataFrame, path: str, partition_by: tuple[str, ...]
     return read_table(df.sparkSession, path)
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the versions of the table at ``root``, incomplete ones included, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(folder):
+        return []
+    numbers = [s.getPath().getName().removeprefix("version_") for s in files.listStatus(folder)]
+    return sorted(int(n) for n in numbers if n.isdigit())
+
+
+def read_newest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete version of a table kept by ``write_newest``; None before the first."""
+    folders = [f"{root.rstrip('/')}/version_{n}" for n in reversed(_versions(spark, root))]
+    newest = next((f for f in folders if table_exists(spark, f"{f}/_SUCCESS")), None)
+    return read_table(spark, newest) if newest else None
+
+
+def write_newest(df: DataFrame, root: str) -> DataFrame:
+    """Writes ``df`` as the next version of the table at ``root`` and reads it back.
+
+    ``df`` may be built from the version before, which stays as it is. Until the new version is
+    complete, readers get the old one, so a stop at any time loses nothing.
+    """
+    versions = _versions(df.sparkSession, root)
+    return write_and_read_back(df, f"{root.rstrip('/')}/version_{versions[-1] + 1 if versions else 1}")
+
+
 def view_scan(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Registers ``df`` under ``name`` for SQL, then scans it by name."""
     df.createOrReplaceTempView(name)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.lists import is_valid_power_list, power_list_length
 from rollcall.plans import jobs, profiling
 from rollcall.sources.loader import load_sources
+from rollcall.sources.tables import read_newest
 
 
 def test_a_very_long_power_list_parses(spark):
@@ -28,3 +29,15 @@ def test_separate_upserts_give_the_same_table_as_one(spark, odd, scratch_dir, or
         table = jobs.upsert_latest_pages(spark, f"{scratch_dir}/pages", [batches[i]])
     whole = profiling.latest_page_versions(s.dc_data, s.marvel_data).select(*table.columns)
     assert table.exceptAll(whole).isEmpty() and whole.exceptAll(table).isEmpty()
+
+
+def test_a_stop_during_an_upsert_keeps_the_old_table(spark, sf0001, scratch_dir):
+    rows = load_sources(spark, sf0001).dc_data.withColumn("publisher", F.lit("DC Comics"))
+    old = jobs.upsert_latest_pages(spark, scratch_dir, [rows.where("page_id % 2 = 0")]).count()
+    # A value that can't be read ends the write of the second batch part-way.
+    broken = rows.withColumn("appearances", F.when(F.col("page_id") % 50 == 1, F.raise_error(F.lit("stopped"))).otherwise(F.col("appearances")))
+    with pytest.raises(Exception, match="stopped"):
+        jobs.upsert_latest_pages(spark, scratch_dir, [broken])
+    assert read_newest(spark, scratch_dir).count() == old > 0
+    whole = jobs.upsert_latest_pages(spark, scratch_dir, [rows])
+    assert whole.count() == rows.select("page_id").distinct().count() == read_newest(spark, scratch_dir).count()
