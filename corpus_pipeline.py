@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_spans(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
     cut = cut.select(F.col("doc_id").alias("cut_id"), F.col("text").alias("cut_text"))
     joined = docs.join(cut, docs["doc_id"] == cut["cut_id"], "left")
-    text = F.when(F.col("cut_id").isNull(), docs["text"]).otherwise(F.col("cut_text"))
+    text = F.when(cut["cut_id"].isNull(), docs["text"]).otherwise(cut["cut_text"])
     changed = {"text": text, "n_chars": F.length(text).cast("bigint")}
     return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
 
