@@ -39,25 +39,27 @@ def _letters(name: str, in_order: bool = True) -> Column:
     return F.array_join(words if in_order else F.array_sort(words), "")
 
 
-def _spelling_keys(name: str) -> Column:
-    """Every text that the name's letters give with at most one of them removed."""
+def _with_spelling_keys(names: DataFrame, name: str) -> DataFrame:
+    """Every text that the name's letters give with at most one of them removed, one ``key`` a row.
 
-    def keys(letters: Column) -> Column:
-        n = F.char_length(letters)
-        without_one = F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.concat(F.substring(letters, F.lit(1), i - 1), F.substring(letters, i + 1, n)),
-        )
-        slips = F.when(n >= SHORTEST_WITH_SLIP, without_one).otherwise(F.array().cast("array<string>"))
-        return F.when(n > 0, F.concat(F.array(letters), slips)).otherwise(F.array().cast("array<string>"))
-
-    return F.array_distinct(F.concat(keys(_letters(name)), keys(_letters(name, in_order=False))))
+    The letters become rows first: inside the function that removes one of them, Spark would
+    otherwise work them out again for each.
+    """
+    spellings = F.array_distinct(F.array(_letters(name), _letters(name, in_order=False)))
+    spelled = names.select("publisher", name, F.explode(spellings).alias("letters"))
+    letters, n = F.col("letters"), F.char_length("letters")
+    without_one = F.transform(
+        F.sequence(F.lit(1), n),
+        lambda i: F.concat(F.substring(letters, F.lit(1), i - 1), F.substring(letters, i + 1, n)),
+    )
+    slips = F.when(n >= SHORTEST_WITH_SLIP, without_one).otherwise(F.array().cast("array<string>"))
+    keys = F.array_distinct(F.concat(F.array(letters), slips))
+    return spelled.where(n > 0).select("publisher", name, F.explode(keys).alias("key"))
 
 
 def candidate_pairs(catalogue: DataFrame, wiki: DataFrame) -> DataFrame:
     """Pairs of ``catalogue(publisher, name)`` and ``wiki(publisher, character_name)`` that share a key."""
-    left = catalogue.select("publisher", "name", F.explode(_spelling_keys("name")).alias("key"))
-    right = wiki.select("publisher", "character_name", F.explode(_spelling_keys("character_name")).alias("key"))
+    left, right = _with_spelling_keys(catalogue, "name"), _with_spelling_keys(wiki, "character_name")
     return left.join(right, ["publisher", "key"]).select(*PAIR).distinct()
 
 
