@@ -10,6 +10,10 @@ written; the other nodes still run.
 Run on a cluster with::
 
     spark-submit --py-files rollcall.zip rollcall/plans/refresh.py SOURCE_FOLDER TARGET_FOLDER
+
+or, from a folder with one CSV drop per source, up to the published tables::
+
+    spark-submit --py-files rollcall.zip rollcall/plans/refresh.py --csv DROPS_FOLDER TARGET_FOLDER PUBLISHED_FOLDER
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from rollcall.plans import profiling, reports, staging
 from rollcall.sources.loader import Sources, load_sources
 from rollcall.sources.csv import ingest_sources
+from rollcall.sources.schemas import SOURCE_TABLES
 from rollcall.sources.tables import publish_tables, read_table, run_concurrently, write_table
 
 STAGING_NODES = ("clean_characters", "character_appearances", "character_powers")
@@ -180,11 +185,20 @@ def incremental_refresh(
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 2:
-        print("usage: rollcall.plans.refresh SOURCE_FOLDER TARGET_FOLDER", file=sys.stderr)
+    from_csv = argv[:1] == ["--csv"]
+    if len(argv) != (4 if from_csv else 2):
+        print(
+            "usage: rollcall.plans.refresh SOURCE_FOLDER TARGET_FOLDER\n"
+            "       rollcall.plans.refresh --csv DROPS_FOLDER TARGET_FOLDER PUBLISHED_FOLDER",
+            file=sys.stderr,
+        )
         return 2
     spark = SparkSession.builder.appName("rollcall-refresh").getOrCreate()
-    result = full_refresh(spark, load_sources(spark, argv[0]), argv[1])
+    if from_csv:
+        drops = {table: f"{argv[1].rstrip('/')}/{table}" for table in SOURCE_TABLES}
+        result = build_and_publish(spark, drops, *argv[2:])
+    else:
+        result = full_refresh(spark, load_sources(spark, argv[0]), argv[1])
     result.show(truncate=False)
     return 1 if result.where("status = 'fail'").count() else 0
 

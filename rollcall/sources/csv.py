@@ -6,19 +6,21 @@ empty string); timestamps as ISO-8601 in UTC.
 
 Every column is read as text and then cast by name to the declared type, since Spark
 applies a CSV schema by position. A row with the wrong number of fields, or a value that
-does not fit its type, fails the job instead of being dropped.
+does not fit its type, fails the job instead of being dropped. ``ingest_damaged`` is for drops
+where such records are expected: it sets them aside and loads the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.sources.schemas import SOURCE_SCHEMAS, conform
-from rollcall.sources.tables import read_table, write_table
+from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, write_table
 
 # Stand-in the reader gives a quoted empty field, so it stays apart from an unquoted
 # empty field (NULL); it is mapped back to the empty string right after reading.
@@ -65,6 +67,73 @@ def ingest_sources(spark: SparkSession, drops: Mapping[str, str], target: str, m
     return spark.createDataFrame(rows, "source string, rows_read bigint, rows_written bigint")
 
 
+# Holds a record's text where the reader could not make a row of it.
+_DAMAGED = "damaged record"
+# A quoted field, which may hold commas and doubled quotes.
+_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"(?=,|\z)'
+
+
+def _with_outcome(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("outcome", T.StringType()), T.StructField("record", T.StringType())])
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """A drop as ``(columns of schema..., outcome, record)``.
+
+    A record with as many fields as the header, all fitting their declared types, is a row whose
+    ``outcome`` is ``loaded``. Any other has its unchanged text in ``record`` and as outcome
+    ``too few fields``, ``too many fields`` or ``wrong type``. A quote that is never closed takes
+    the rest of its file into one record, or only its line without ``multi_line``.
+    """
+    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    declared = {f.name.lower(): f.dataType for f in schema.fields}
+    fields = [T.StructField(name, declared.get(name.lower(), T.StringType())) for name in header]
+    rows = (
+        spark.read.schema(T.StructType([*fields, T.StructField(_DAMAGED, T.StringType())]))
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _DAMAGED)
+        .option("enforceSchema", False)
+        .csv(path)
+    )
+    record = F.col(f"`{_DAMAGED}`")
+    n_fields = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, "$1"), F.lit(",")) + 1
+    outcome = (
+        F.when(record.isNull(), "loaded")
+        .when(n_fields < len(header), "too few fields")
+        .when(n_fields > len(header), "too many fields")
+        .otherwise("wrong type")
+    )
+    typed = conform(rows.withColumns({"outcome": outcome, "record": record}), _with_outcome(schema))
+    return typed.replace(_EMPTY_MARK, "", [f.name for f in schema.fields if f.dataType == T.StringType()])
+
+
+def ingest_damaged(
+    spark: SparkSession, drops: Mapping[str, str], target: str, quarantine: str, multi_line: bool = True
+) -> DataFrame:
+    """Loads drops in which some records are damaged, and counts ``(source, outcome, n_rows)``.
+
+    Good rows go to ``{target}/{source}`` and damaged records, as ``(source, outcome, record)``,
+    to the table at ``quarantine``; both replace what was there. Every drop is parsed once.
+    """
+    damaged, loaded = [], []
+    for source, path in drops.items():
+        schema = SOURCE_SCHEMAS[source]
+        parsed = write_and_read_back(
+            read_csv_records(spark, path, schema, multi_line), fresh_folder(spark, "parsed_records")
+        )
+        table = f"{target.rstrip('/')}/{source}"
+        good = write_and_read_back(parsed.where("outcome = 'loaded'").select(*schema.names), table)
+        loaded.append(good.select(F.lit(source).alias("source"), F.lit("loaded").alias("outcome")))
+        damaged.append(parsed.where("outcome <> 'loaded'").select(F.lit(source).alias("source"), "outcome", "record"))
+    aside = write_and_read_back(reduce(DataFrame.union, damaged), quarantine)
+    records = reduce(DataFrame.union, loaded, aside.select("source", "outcome"))
+    return records.groupBy("source", "outcome").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 # Texts that count as numbers and times when nobody has declared a column's type.
 WHOLE_NUMBER = r"\A-?(0|[1-9][0-9]*)\z"
 BROKEN_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+([eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)\z"
