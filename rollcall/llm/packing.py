@@ -1,13 +1,14 @@
 """Packing of tokenized documents into fixed-length training sequences.
 
 Documents longer than a sequence are cut into full sequences and a remainder. What is left
-is a cutting-stock problem: the histogram of piece lengths, in classes of ``UNIT`` tokens,
-goes to a linear program over patterns (how many pieces of each class share a sequence).
+is a cutting-stock problem. Pieces of one length are joined into bundles that come close to a
+multiple of ``UNIT`` tokens, so that short pieces are not padded one by one. The histogram of
+bundle sizes goes to a linear program over patterns (how many bundles of each size share a sequence).
 Columns are generated: a knapsack dynamic program finds the pattern with the best reduced
 cost under the current prices until none improves the program. The rounded-down pattern
-counts and a first-fit packing of the few pieces left over make the plan, whose size depends
-on the number of classes and not on the corpus. Pieces are ranked within their class, and a
-piece's rank names its sequence.
+counts and a first-fit packing of the few bundles left over make the plan, whose size depends
+on the number of sizes and not on the corpus. Pieces are ranked within their length, and a
+piece's rank names its bundle and thereby its sequence.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from rollcall.llm.inputs import read_documents, settled, tokenizer_file
 from rollcall.llm.token_counts import load_tokenizer
 
 UNIT = 16
-_SALTS = 64
+_BUNDLE_TOKENS = 1024
+_RANKED_AT_ONCE = 1_000_000
 _REMEMBERED = 500_000
 _ID_BYTES = 4
 _MARK = "\x00"
@@ -194,22 +196,88 @@ def plan_slots(weights: np.ndarray, plan: list[tuple[np.ndarray, int]]) -> dict[
     return {w: _Slots(*np.array(e, np.int64).reshape(-1, 3).T) for w, e in entries.items()}
 
 
-def _sequence_batches(slots: dict[int, _Slots]):
+@dataclass(frozen=True)
+class Bundles:
+    """Groups of equally long pieces that the plan places as one; arrays are indexed by length.
+
+    ``size`` pieces make a bundle, and the last ``n % size`` of a length make a smaller one.
+    ``classes`` and ``first`` have a row for the ``full`` bundles and one for the smaller: how
+    many units they take, and the rank of the first among all bundles that take as many.
+    """
+
+    size: np.ndarray
+    full: np.ndarray
+    classes: np.ndarray
+    first: np.ndarray
+
+    @staticmethod
+    def of(pieces: np.ndarray) -> Bundles:
+        """From the number of pieces of each length, zero included."""
+        lengths = np.arange(len(pieces))
+        size = np.ones(len(pieces), np.int64)
+        padding = -lengths % UNIT * 1.0
+        for n in range(2, _BUNDLE_TOKENS + 1):
+            fits = lengths[: _BUNDLE_TOKENS // n + 1]
+            each = -n * fits % UNIT / n
+            better = np.flatnonzero(each < padding[: len(fits)])
+            size[better], padding[better] = n, each[better]
+        full, rest = pieces // size, pieces % size
+        classes = -(-np.stack([size, rest]) * lengths // UNIT)
+        counts = np.stack([full, rest > 0])
+        order = np.argsort(classes, axis=None, kind="stable")
+        before = np.cumsum(counts.ravel()[order]) - counts.ravel()[order]
+        ordered = classes.ravel()[order]
+        first = np.empty(classes.size, np.int64)
+        first[order] = before - before[np.searchsorted(ordered, ordered)]
+        return Bundles(size, full, classes, first.reshape(classes.shape))
+
+    def demand(self, pieces: np.ndarray) -> np.ndarray:
+        """The number of bundles that take each number of units."""
+        counts = np.stack([self.full, pieces % self.size > 0])
+        return np.bincount(self.classes.ravel(), counts.ravel()).astype(np.int64)
+
+    def place(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The units of each piece's bundle, and the bundle's rank among those with as many."""
+        bundle = ranks // self.size[lengths]
+        smaller = (bundle >= self.full[lengths]).astype(np.int64)
+        return self.classes[smaller, lengths], self.first[smaller, lengths] + np.where(smaller, 0, bundle)
+
+
+def _sequence_batches(bundles: Bundles, slots: dict[int, _Slots]):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            classes = b.column("class").to_numpy()
-            ranks = b.column("rank").to_numpy()
+            classes, ranks = bundles.place(b.column("length").to_numpy(), b.column("rank").to_numpy())
             sequence = np.zeros(b.num_rows, np.int64)
             for c in np.unique(classes):
                 own, slot = classes == c, slots[int(c)]
                 k = np.searchsorted(slot.first_rank, ranks[own], "right") - 1
                 sequence[own] = slot.first_sequence[k] + (ranks[own] - slot.first_rank[k]) // slot.per_sequence[k]
-            kept = [n for n in b.schema.names if n not in ("class", "rank")]
+            kept = [n for n in b.schema.names if n != "rank"]
             yield pa.record_batch([*(b.column(n) for n in kept), pa.array(sequence)], names=[*kept, "sequence_id"])
 
     return assign
 
 
+def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Adds each piece's ``rank`` from 0 among those of its length.
+
+    A length with many pieces is dealt over several tasks. The driver sees one count per length
+    and million pieces.
+    """
+    spark = pieces.sparkSession
+    shares = [(length, n // _RANKED_AT_ONCE + 1) for length, n in counts.items()]
+    shares = F.broadcast(spark.createDataFrame(shares, "length bigint, shares bigint"))
+    dealt = pieces.join(shares, "length").withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), "shares")).drop("shares")
+    before, so_far = [], dict.fromkeys(counts, 0)
+    for length, share, n in dealt.groupBy("length", "share").count().collect():
+        before.append((length, share, so_far[length]))
+        so_far[length] += n
+    before = F.broadcast(spark.createDataFrame(before, "length bigint, share bigint, before bigint"))
+    order = Window.partitionBy("length", "share").orderBy("doc_id", "start", "ids_crc32")
+    at = dealt.withColumn("at", F.row_number().over(order)).join(before, ["length", "share"])
+    return at.withColumn("rank", F.col("before") + F.col("at") - 1)
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096) -> DataFrame:
     """One row per piece: ``(doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset)``.
 
@@ -221,33 +289,20 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, c
     """
     if capacity % UNIT:
         raise ValueError(f"capacity must be a multiple of {UNIT}")
-    size_class = F.ceil(F.col("length") / UNIT).cast("bigint")
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_SALTS))
-    pieces = settled(
-        document_pieces(documents, tokenizer_path, end_id, capacity).withColumns({"class": size_class, "salt": salt})
-    )
-    # At most one row per class and salt: small whatever the corpus.
-    counts = sorted(tuple(r) for r in pieces.groupBy("class", "salt").count().collect())
-    totals: dict[int, int] = {}
-    before = []
-    for c, s, n in counts:
-        before.append((c, s, totals.get(c, 0)))
-        totals[c] = totals.get(c, 0) + n
-    weights = np.array(sorted(totals), np.int64)
-    demand = np.array([totals[int(w)] for w in weights], np.int64)
-    slots = plan_slots(weights, solve_patterns(weights, demand, capacity // UNIT))
-
-    offsets = documents.sparkSession.createDataFrame(before, "class bigint, salt bigint, before bigint")
-    order = Window.partitionBy("class", "salt").orderBy("doc_id", "start")
-    ranked = (
-        pieces.withColumn("at", F.row_number().over(order))
-        .join(F.broadcast(offsets), ["class", "salt"])
-        .withColumn("rank", F.col("before") + F.col("at") - 1)
-        .drop("salt", "at", "before")
-    )
+    pieces = settled(document_pieces(documents, tokenizer_path, end_id, capacity))
+    # At most one row per length, whatever the corpus.
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    histogram = np.zeros(capacity + 1, np.int64)
+    histogram[list(counts)] = list(counts.values())
+    bundles = Bundles.of(histogram)
+    demand = bundles.demand(histogram)
+    weights = np.flatnonzero(demand)
+    slots = plan_slots(weights, solve_patterns(weights, demand[weights], capacity // UNIT))
+
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     schema = ", ".join(f"{n} {pieces.schema[n].dataType.simpleString()}" for n in columns) + ", sequence_id bigint"
-    placed = ranked.select(*columns, "class", "rank").mapInArrow(_sequence_batches(slots), schema)
+    ranked = _ranked(pieces, counts).select(*columns, "rank")
+    placed = ranked.mapInArrow(_sequence_batches(bundles, slots), schema)
     within = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start")
     so_far = F.sum("length").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return placed.withColumn("offset", so_far - F.col("length"))

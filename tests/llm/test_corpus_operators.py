@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import zlib
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -12,7 +13,7 @@ import xxhash
 from rollcall.llm.embedding_dedup import similar_vectors
 from rollcall.llm.exact_dedup import CuckooIndex, exact_duplicates
 from rollcall.llm.language_scores import cross_entropy_difference
-from rollcall.llm.packing import pack_documents, solve_patterns
+from rollcall.llm.packing import UNIT, Bundles, pack_documents, solve_patterns
 from rollcall.llm.sentence_dedup import remove_repeated_spans, sentences
 from rollcall.llm.sentencepiece_codec import Vocabulary, decode_documents, encode_documents
 from rollcall.llm.simhash_dedup import byte_sets, fingerprint, link_members, simhash_components
@@ -139,12 +140,37 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
     for i, t in enumerate(texts):
         own = sorted((r["start"], r["length"]) for r in rows if r["doc_id"] == i)
         assert [s for s, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]]
-        assert sum(n for _, n in own) == len(whole.encode(t or "", add_special_tokens=False).ids) + 1
+        ids = np.array([*whole.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
+        assert sum(n for _, n in own) == len(ids)
+        for r in rows:
+            if r["doc_id"] == i:
+                piece = ids[r["start"] : r["start"] + r["length"]]
+                assert (r["ids_crc32"], r["doc_tokens"]) == (zlib.crc32(piece.tobytes()), len(ids))
     for s in {r["sequence_id"] for r in rows}:
         own = sorted((r["offset"], r["length"]) for r in rows if r["sequence_id"] == s)
         assert [o for o, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]] and sum(n for _, n in own) <= 4096
 
 
+def test_short_documents_fill_whole_sequences(spark):
+    empty = spark.range(4096).selectExpr("id AS doc_id", "'' AS text")
+    rows = pack_documents(empty, _tokenizer("word_bpe_49k.json")).collect()
+    assert {r["sequence_id"] for r in rows} == {0} and {r["offset"] for r in rows} == set(range(4096))
+
+
+def test_bundles_are_numbered_without_gaps_and_hold_their_pieces():
+    pieces = np.random.default_rng(5).integers(0, 40, 4097)
+    pieces[0] = 0
+    bundles = Bundles.of(pieces)
+    lengths = np.repeat(np.arange(4097), pieces)
+    classes, ranks = bundles.place(lengths, np.concatenate([np.arange(n) for n in pieces]))
+    tokens = {}
+    for bundle, n in zip(zip(classes.tolist(), ranks.tolist(), strict=True), lengths.tolist(), strict=True):
+        tokens[bundle] = tokens.get(bundle, 0) + n
+    assert all(0 <= c * UNIT - n < UNIT for (c, _), n in tokens.items())
+    for c, n in enumerate(bundles.demand(pieces)):
+        assert sorted(r for own, r in tokens if own == c) == list(range(n))
+
+
 def test_patterns_hold_the_demand_in_few_sequences():
     weights, demand = np.array([3, 5, 7, 16]), np.array([1000, 801, 333, 7])
     plan = solve_patterns(weights, demand, 16)
