@@ -1,6 +1,8 @@
 """Streaming jobs. Each ``run_*`` function drives one stream to the end of the data now
 available (``availableNow``), so it can be scheduled repeatedly; a long-running
-deployment starts the same query with a processing-time trigger instead.
+deployment starts the same query with a processing-time trigger instead. Jobs that keep one row
+per key store it under ``{output}_current``, brought up to date at the end of every run from the
+changes that their batches left under ``output``.
 
 The ``stream_*`` functions take a session and the folder of source tables, stream the
 tables from scratch into a fresh folder under the shared checkpoint folder, and return
@@ -23,7 +25,7 @@ from rollcall.plans.profiling import LATEST_COLUMNS
 from rollcall.sources.loader import read_source
 from rollcall.sources.schemas import LATER_DROPS, SOURCE_SCHEMAS, WIKI_PUBLISHERS
 from rollcall.sources.tables import fresh_folder, read_table, shared_work_root, table_exists, write_table
-from rollcall.streaming.changelog import BATCH_COLUMN, read_current, write_changes
+from rollcall.streaming.changelog import BATCH_COLUMN, fold_changes, read_current, write_changes
 
 
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ def run_appearance_totals(spark, paths, state_dir, output, max_files=None) -> Da
         F.sum("appearances").alias("appearances")
     )
     _changelog_sink(totals, state_dir, output)
-    return read_current(spark, output, ["publisher", "character_name"], APPEARANCE_TOTALS_SCHEMA)
+    return fold_changes(spark, output, ["publisher", "character_name"], APPEARANCE_TOTALS_SCHEMA)
 
 
 POWER_COUNTS_SCHEMA = T.StructType([T.StructField("superpower", T.StringType()), T.StructField("count", T.LongType())])
@@ -109,7 +111,7 @@ def run_power_mentions(spark, paths, state_dir, output, max_files=None) -> DataF
         .agg(F.count(F.lit(1)).alias("count"))
     )
     _changelog_sink(counts, state_dir, output)
-    return read_current(spark, output, ["superpower"], POWER_COUNTS_SCHEMA)
+    return fold_changes(spark, output, ["superpower"], POWER_COUNTS_SCHEMA)
 
 
 def run_quality_gate(spark, paths, state_dir, output, max_files=None) -> tuple[DataFrame, DataFrame]:
@@ -209,6 +211,7 @@ def run_top_villains(spark, characters: DataFrame, paths, state_dir, output, max
         .start()
     )
     _run(query)
+    fold_changes(spark, log_path, ["publisher", "character_name"], APPEARANCE_TOTALS_SCHEMA)
     return read_table(spark, output)
 
 
@@ -231,7 +234,7 @@ def run_hourly_scrape_counts(spark, paths, state_dir, output, max_files=None) ->
     )
     flat = hourly.select("publisher", F.col("w.start").alias("window_start"), "n_rows", "appearances")
     _changelog_sink(flat, state_dir, output)
-    return read_current(spark, output, ["publisher", "window_start"], HOURLY_SCHEMA)
+    return fold_changes(spark, output, ["publisher", "window_start"], HOURLY_SCHEMA)
 
 
 LATEST_SCHEMA = T.StructType(
@@ -255,7 +258,7 @@ def run_latest_pages(spark, paths, state_dir, output, max_files=None) -> DataFra
     )
     flat = latest.select("publisher", "page_id", "l.name", "l.alive", "l.appearances", "l.extracted_at")
     _changelog_sink(flat, state_dir, output)
-    return read_current(spark, output, ["publisher", "page_id"], LATEST_SCHEMA)
+    return fold_changes(spark, output, ["publisher", "page_id"], LATEST_SCHEMA)
 
 
 STATUS_CHANGE_SCHEMA = T.StructType(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from rollcall.plans import sql as refsql
 from rollcall.sources.loader import load_drops, read_source
 from rollcall.sources.schemas import LATER_DROPS
+from rollcall.sources.tables import read_newest
 from rollcall.streaming import jobs as sj
+from rollcall.streaming.changelog import fold_changes, read_current, write_changes
 from tests.oracle import assert_same_rows, normalise, spark_rows
 
 PARTS = 5
@@ -85,6 +87,28 @@ def test_hourly_scrape_counts(spark, odd, scratch_dir):
 def test_latest_pages(spark, odd, scratch_dir):
     out = _two_phase(spark, odd, WIKI, scratch_dir, lambda p, s, o: sj.run_latest_pages(spark, p, s, o, max_files=1))
     assert_same_rows(out, odd, refsql.load("stream_latest_pages"))
+    stored = read_newest(spark, f"{scratch_dir}/out_current")
+    assert stored.count() == stored.select("publisher", "page_id").distinct().count() == out.count()
+
+
+def test_changes_are_folded_into_one_row_per_key(spark, scratch_dir):
+    log, schema = f"{scratch_dir}/log", sj.POWER_COUNTS_SCHEMA
+
+    def change(batch, *rows):
+        write_changes(spark.createDataFrame(rows, schema), batch, log)
+
+    def fold():
+        return sorted(map(tuple, fold_changes(spark, log, ["superpower"], schema).collect()), key=str)
+
+    assert fold() == []
+    change(0, ("Flight", 1), ("Speed", 1), (None, 1))
+    change(1, ("Flight", 2))
+    assert fold() == [("Flight", 2), ("Speed", 1), (None, 1)] == fold()
+    # A batch that is folded in isn't read again: these made-up counts must not show.
+    change(0, ("Speed", 99))
+    change(2, (None, None), ("Magic", 4))
+    assert sorted(map(tuple, read_current(spark, log, ["superpower"], schema).collect()), key=str) == fold()
+    assert fold() == [("Flight", 2), ("Magic", 4), ("Speed", 1), (None, None)]
 
 
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
