@@ -32,6 +32,7 @@ from rollcall.sources.tables import fresh_folder, write_and_read_back
 _CHUNK_TOKENS = 1_000_000
 _LEAST_PARTS = 256
 _PART_BYTES = 1 << 24
+_KEY_BITS = 56
 #: Stand for the start of a text and for any word; no word holds a space.
 _START, _ANY = (np.array([xxhash.xxh3_64_intdigest(name)], np.uint64) for name in (" start", " any"))
 
@@ -48,7 +49,7 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     keys = first * np.uint64(0x9E3779B97F4A7C15) + second
     keys ^= keys >> np.uint64(32)
     keys *= np.uint64(0xC2B2AE3D27D4EB4F)
-    return keys ^ keys >> np.uint64(29)
+    return (keys ^ keys >> np.uint64(29)) >> np.uint64(64 - _KEY_BITS)
 
 
 @dataclass(frozen=True)
@@ -75,29 +76,24 @@ class Grams:
         return Grams(keys, np.stack([tokens, before + size - 1, pair + 2 * size - 1]))
 
     def by_part(self, parts: int) -> list[tuple[int, np.ndarray]]:
-        """The parts that the keys belong to, each with the places of its keys."""
-        part = (self.keys >> np.uint64(1)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])
-        return list(zip(part[order[first]].tolist(), np.split(order, first[1:]), strict=True))
+        """The parts that the keys belong to, each with the places of its keys in ascending order.
 
+        A part is a range of keys, so neighbours are close and their differences take few bytes.
+        """
+        order = np.argsort(self.keys, kind="stable")
+        part = (self.keys[order] >> np.uint64(_KEY_BITS - 32)) * np.uint64(parts) >> np.uint64(32)
+        first = np.flatnonzero(np.r_[True, np.diff(part) != 0])
+        return list(zip(part[first].tolist(), np.split(order, first[1:]), strict=True))
 
-def _packed(counts: np.ndarray) -> bytes:
-    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
 
-
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // n}").astype(np.int64)
-
-
-def _stored(tokens: np.ndarray) -> bytes:
-    """Word numbers in few bytes: first the low bytes of all, then the next ones."""
-    return pa.compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+def _stored(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: first the low bytes of all, then the next ones."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def _restored(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<i8").ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,28 +142,31 @@ def _ask(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             columns = {
                 "chunk": pa.array([b.column("chunk")[i].as_py()] * len(places), pa.int64()),
                 "part": pa.array([part for part, _ in places], pa.int64()),
-                "keys": pa.array([grams.keys[at].tobytes() for _, at in places], pa.binary()),
-                "background": pa.array([_packed(counts[0][at]) for _, at in places], pa.binary()),
-                "target": pa.array([_packed(counts[1][at]) for _, at in places], pa.binary()),
+                "size": pa.array([len(at) for _, at in places], pa.int64()),
+                "keys": pa.array([_stored(np.diff(grams.keys[at], prepend=np.uint64(0))) for _, at in places], pa.binary()),
+                "background": pa.array([_stored(counts[0][at]) for _, at in places], pa.binary()),
+                "target": pa.array([_stored(counts[1][at]) for _, at in places], pa.binary()),
             }
             yield pa.record_batch(list(columns.values()), names=list(columns))
 
 
+_ASKED = "chunk bigint, part bigint, size bigint, keys binary, background binary, target binary"
 _TOTALS = "chunk bigint, part bigint, background binary, target binary, words bigint"
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Totals over all chunks for one part's keys, in the order in which each chunk sent them."""
-    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    sizes = asked["size"].to_pylist()
+    keys = [np.cumsum(_restored(k, n)) for k, n in zip(asked["keys"].to_pylist(), sizes, strict=True)]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    cuts = np.cumsum(sizes)[:-1]
     columns = {"chunk": asked["chunk"], "part": asked["part"]}
     for name in ("background", "target"):
-        counts = np.concatenate([_unpacked(c, len(k)) for c, k in zip(asked[name].to_pylist(), keys, strict=True)])
+        counts = np.concatenate([_restored(c, n) for c, n in zip(asked[name].to_pylist(), sizes, strict=True)])
         totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
-        columns[name] = pa.array([_packed(t) for t in np.split(totals[at], cuts)], pa.binary())
+        columns[name] = pa.array([_stored(t) for t in np.split(totals[at], cuts)], pa.binary())
     # The number of distinct words stands in the first row only, so that it can be summed.
-    words = int(np.count_nonzero(distinct & np.uint64(1)))
+    words = int(np.count_nonzero(distinct & 1))
     columns["words"] = pa.array([words] + [0] * (len(keys) - 1), pa.int64())
     return pa.table(columns)
 
@@ -198,7 +197,7 @@ def _score(chunk: pa.Table, totals: pa.Table, parts: int, sizes: tuple[int, int,
     counts = np.zeros((2, len(grams.keys)), np.int64)
     for part, at in grams.by_part(parts):
         for model, data in enumerate(answers[part]):
-            counts[model, at] = _unpacked(data, len(at))
+            counts[model, at] = _restored(data, len(at))
     document = np.repeat(np.arange(len(lengths)), lengths)
     own = np.stack([_own_counts(c, document, len(grams.keys)) for c in grams.cells])
     n_tokens, n_target, n_words = sizes
@@ -236,7 +235,7 @@ def cross_entropy_difference(documents: DataFrame, target_ids: DataFrame, weight
 
     texts = f"chunk bigint, doc_ids array<{kind}>, lengths array<bigint>, tokens binary, words binary"
     chunks = _with_targets(write_and_read_back(rows.mapInArrow(_chunks, texts), fresh_folder(spark, "text_chunks")), target_ids)
-    asked = chunks.drop("doc_ids").mapInArrow(partial(_ask, parts), "chunk bigint, part bigint, keys binary, background binary, target binary")
+    asked = chunks.drop("doc_ids").mapInArrow(partial(_ask, parts), _ASKED)
     totals = write_and_read_back(asked.groupBy("part").applyInArrow(_add_up, _TOTALS), fresh_folder(spark, "gram_totals"))
 
     each = chunks.select(F.explode(F.arrays_zip("lengths", "is_target")).alias("d")).select("d.*")
