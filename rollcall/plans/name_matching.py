@@ -5,6 +5,9 @@ nearly all their letters: the letters of the name, or of its words in sorted ord
 after removing at most one letter from each. Such keys are almost whole names, so few names
 share one. A model learned from pairs judged by hand then decides on the candidates. Its learned
 weights are applied as a column expression.
+
+A name has about as many keys as twice its letters, which Spark's size estimates don't see. Joins
+with names and keys ask for a sort-merge join, so that neither side is collected to be broadcast.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def _with_spelling_keys(names: DataFrame, name: str) -> DataFrame:
 def candidate_pairs(catalogue: DataFrame, wiki: DataFrame) -> DataFrame:
     """Pairs of ``catalogue(publisher, name)`` and ``wiki(publisher, character_name)`` that share a key."""
     left, right = _with_spelling_keys(catalogue, "name"), _with_spelling_keys(wiki, "character_name")
-    return left.join(right, ["publisher", "key"]).select(*PAIR).distinct()
+    return left.join(right.hint("merge"), ["publisher", "key"]).select(*PAIR).distinct()
 
 
 def _with_features(pairs: DataFrame, catalogue: DataFrame, wiki: DataFrame, powered: DataFrame) -> DataFrame:
@@ -69,10 +72,11 @@ def _with_features(pairs: DataFrame, catalogue: DataFrame, wiki: DataFrame, powe
     left = catalogue.select("publisher", fold_case("name").alias("wiki_key"), F.lit(1.0).alias("wiki_known")).distinct()
     right = wiki.select("publisher", fold_case("character_name").alias("name_key"), F.lit(1.0).alias("name_known")).distinct()
     keyed = pairs.withColumn("name_key", fold_case("name")).withColumn("wiki_key", fold_case("character_name"))
-    known = keyed.join(left, ["publisher", "wiki_key"], "left").join(right, ["publisher", "name_key"], "left")
+    known = keyed.join(left.hint("merge"), ["publisher", "wiki_key"], "left")
+    known = known.join(right.hint("merge"), ["publisher", "name_key"], "left")
     for side in ("name_key", "wiki_key"):
         one = powered.select(F.col("powered_key").alias(side), F.lit(1.0).alias(f"{side}_powered"))
-        known = known.join(one, side, "left")
+        known = known.join(one.hint("merge"), side, "left")
     a, b = _letters("name"), _letters("character_name")
     longer = F.greatest(F.char_length(a), F.char_length(b), F.lit(1))
     letter_edits = F.levenshtein(a, b)
@@ -116,7 +120,7 @@ def learned_name_matching(
     powered = abilities.where("name is not null").select(name_key("name").alias("powered_key")).distinct().checkpoint()
 
     folded = catalogue.withColumn("key", fold_case("name"))
-    exact = folded.join(wiki.withColumn("key", fold_case("character_name")), ["publisher", "key"]).select(
+    exact = folded.join(wiki.withColumn("key", fold_case("character_name")).hint("merge"), ["publisher", "key"]).select(
         "name", "publisher", "character_name", F.lit(1.0).alias("similarity"), F.lit(1.0).alias("match_probability"),
         F.lit(True).alias("exact_match"),
     )

@@ -64,3 +64,10 @@ def test_without_judgements_only_exact_matches_are_returned(spark):
     totals = spark.createDataFrame([("P", "bo"), ("P", None)], "publisher string, character_name string")
     judged = spark.createDataFrame([], "publisher string, catalogue_name string, wiki_name string, same_character boolean")
     assert [tuple(r)[:3] for r in learned_name_matching(clean, totals, judged).collect()] == [("Bo", "P", "bo")]
+
+
+def test_names_are_never_broadcast_with_their_keys(spark, capsys):
+    names = spark.range(9).selectExpr("'DC Comics' publisher", "concat('name', id) name", "concat('nam', id) character_name")
+    candidate_pairs(names.select("publisher", "name"), names.select("publisher", "character_name")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
