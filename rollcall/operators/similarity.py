@@ -7,17 +7,21 @@
 - Trigram-set Jaccard similarity, by prefix filtering (Chaudhuri et al. 2006; Vernica et
   al. 2010): order trigrams by rarity; two sets with Jaccard >= t must share a token among
   the first |x| - ceil(t|x|) + 1 of each, so candidates come from an equi-join on those
-  prefix tokens; joining on pairs of tokens from slightly longer prefixes (Wang, Li and
-  Feng 2012) splits the groups of frequent tokens. The positional filter of PPJoin (Xiao
+  prefix tokens; joining on several tokens at once from slightly longer prefixes (Wang, Li
+  and Feng 2012) splits the groups of frequent tokens. The positional filter of PPJoin (Xiao
   et al. 2008) then drops token matches that leave too few tokens for the required
   overlap, and every remaining candidate is verified exactly.
+
+Keys and candidates outnumber the texts they come from many times over, which Spark's
+size estimates don't see. Their joins ask for a sort-merge join, so that neither side is ever
+collected to be broadcast.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.sources.tables import shared_work_root
@@ -79,83 +83,88 @@ def _token_sets(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
     return sets.checkpoint(eager=True)
 
 
-def _probe_prefix(sets: DataFrame, freq: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
-    """``(*keys, id, len, prefix)``: each set's first ``len - ceil(t * len) + 2`` tokens in
-    rarity order (document frequency, then text). One array per set, bounded by its text."""
+def _in_rarity_order(sets: DataFrame, freq: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, id, len, tokens)``: each set's tokens, the rarest first (document frequency, then
+    text). One array per set, bounded by its text."""
     tokens = sets.select("id", *keys, "len", F.explode("g").alias("tok"))
     ordered = (
         tokens.join(freq, "tok")
         .groupBy("id", *keys, "len")
         .agg(F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("__ordered"))
     )
-    need = F.expr(f"CAST((len * {num} + {den - 1}) DIV {den} AS INT)")
-    prefix = F.transform(F.slice("__ordered", 1, F.col("len") - need + 2), lambda e: e["tok"])
-    return ordered.select(*keys, "id", "len", prefix.alias("prefix"))
+    return ordered.select(*keys, "id", "len", F.transform("__ordered", lambda e: e["tok"]).alias("tokens"))
 
 
-def _overlap_needed(num: int, den: int) -> F.Column:
-    """``ceil(t * (la + lb) / (1 + t))``: the overlap a pair needs for Jaccard >= t."""
-    return F.expr(f"CAST(((la + lb) * {num} + {num + den - 1}) DIV {num + den} AS INT)")
+def _overlap_needed(both: Column, num: int, den: int) -> Column:
+    """``ceil(t * both / (1 + t))``: the overlap that two sets of together ``both`` tokens need for
+    Jaccard >= t."""
+    return F.floor((both * num + (num + den - 1)) / (num + den)).cast("int")
 
 
-def _token_pairs_of_prefix() -> F.Column:
-    """Every pair of positions i < j of ``prefix``, with the later position: (t1, t2, p2)."""
-    return F.expr(
-        "flatten(transform(sequence(1, size(prefix) - 1), i -> transform(sequence(i + 1, size(prefix)), "
-        "j -> named_struct('t1', prefix[i - 1], 't2', prefix[j - 1], 'p2', j))))"
-    )
+# So many common tokens are sought at once where few tokens may differ.
+MANY = 4
+# Beyond so many differing tokens, choosing MANY of a prefix gives too many keys.
+FEW_DIFFERENCES = 6
+
+
+def _tokens_at_once(both: Column, num: int, den: int) -> Column:
+    """How many common tokens make a key for two sets of together ``both`` tokens."""
+    need = _overlap_needed(both, num, den)
+    return F.when(need < 2, 1).when((need >= MANY) & (both - 2 * need <= FEW_DIFFERENCES), MANY).otherwise(2)
+
 
+def _subsets(tokens: Column, size: int) -> Column:
+    """Every choice of ``size`` of the tokens, as (hash of the tokens, position of the last)."""
+    n = F.size(tokens)
 
-def _candidates(lp: DataFrame, rp: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
+    def choose(chosen: list[Column], after: Column, left: int) -> Column:
+        places = F.sequence(after + 1, n - (left - 1))
+        if left == 1:
+            return F.transform(places, lambda i: F.struct(F.xxhash64(*chosen, F.get(tokens, i - 1)).alias("key"), i.alias("last")))
+        return F.flatten(F.transform(places, lambda i: choose([*chosen, F.get(tokens, i - 1)], i, left - 1)))
+
+    return choose([], F.lit(0), size)
+
+
+def _candidates(lo: DataFrame, ro: DataFrame, keys: list[str], num: int, den: int) -> DataFrame:
     """Distinct ``(left_id, right_id)`` pairs that can reach Jaccard >= ``num / den``.
 
     With tokens in one global order, the first ``l`` common tokens of a pair needing an
     overlap of at least ``l`` lie in both sides' first ``len - ceil(t * len) + l`` tokens
-    (Wang, Li and Feng 2012). Pairs needing two or more common tokens are therefore found
-    by an equi-join on (block, token pair) over the two-prefixes, which splits the group
-    of a frequent token by its companion token; the few pairs of very short sets that need
-    only one are found by joining single prefix tokens. Positional filter: all common
+    (Wang, Li and Feng 2012). Pairs are therefore found by an equi-join on ``l`` tokens of
+    those prefixes. The sizes of the two sets decide on ``l``: four where few tokens may
+    differ, so that few sets share a key however common its tokens are, else two, and one
+    for the very short sets that need only one common token. Positional filter: all common
     tokens after the joined ones lie after its last position on both sides, so a row
     whose remaining tokens cannot reach the needed overlap is dropped. The row of a true
-    pair's first common tokens always passes, so no pair is lost.
+    pair's first common tokens always passes, so no pair is lost; tokens are compared by
+    their hash, which can only add candidates.
     """
     la, lb, pa, pb = (F.col(c) for c in ("la", "lb", "pa", "pb"))
-    need = _overlap_needed(num, den)
     lengths_fit = (lb * den >= la * num) & (la * den >= lb * num)
+    least = F.floor((F.col("len") * num + (den - 1)) / den).cast("int")
+    partners = F.sequence(least, F.floor(F.col("len") * den / num).cast("int"))
 
-    def token_pairs(prefix: DataFrame, side: str, length: str, position: str) -> DataFrame:
-        pairs = prefix.where(F.size("prefix") >= 2).select(*keys, "id", "len", F.explode(_token_pairs_of_prefix()).alias("p"))
-        return pairs.select(
-            "p.t1", "p.t2", *keys, F.col("id").alias(side), F.col("len").alias(length), F.col("p.p2").alias(position)
+    def keyed(ordered: DataFrame, size: int, side: str, length: str, position: str) -> DataFrame:
+        prefix = ordered.where(F.exists(partners, lambda m: _tokens_at_once(F.col("len") + m, num, den) == size)).select(
+            *keys, "id", "len", F.slice("tokens", 1, F.col("len") - least + size).alias("prefix")
         )
+        chosen = prefix.where(F.size("prefix") >= size).select(*keys, "id", "len", F.explode(_subsets(F.col("prefix"), size)).alias("p"))
+        return chosen.select("p.key", *keys, F.col("id").alias(side), F.col("len").alias(length), F.col("p.last").alias(position))
 
-    by_pairs = (
-        token_pairs(lp, "left_id", "la", "pa")
-        .join(token_pairs(rp, "right_id", "lb", "pb"), ["t1", "t2", *keys])
-        .where(lengths_fit & (F.least(la - pa, lb - pb) + 2 >= need))
-        .select("left_id", "right_id")
-    )
+    def sharing(size: int) -> DataFrame:
+        left, right = keyed(lo, size, "left_id", "la", "pa"), keyed(ro, size, "right_id", "lb", "pb")
+        enough = F.least(la - pa, lb - pb) + size >= _overlap_needed(la + lb, num, den)
+        found = left.join(right.hint("merge"), ["key", *keys]).where(lengths_fit & enough)
+        return found.where(_tokens_at_once(la + lb, num, den) == size).select("left_id", "right_id")
 
-    # Pairs needing a single common token: num * (la + lb) <= num + den. Such a set has at
-    # most (num + den) / num - 1 tokens; its one-prefix is its first len - ceil(t * len) + 1.
-    def short(prefix: DataFrame, side: str, length: str, position: str) -> DataFrame:
-        one = F.expr(f"slice(prefix, 1, len - CAST((len * {num} + {den - 1}) DIV {den} AS INT) + 1)")
-        small = prefix.where((F.col("len") + 1) * num <= num + den)
-        return small.select(*keys, F.col("id").alias(side), F.col("len").alias(length), F.posexplode(one).alias(position, "tok"))
-
-    by_tokens = (
-        short(lp, "left_id", "la", "pa")
-        .join(short(rp, "right_id", "lb", "pb"), ["tok", *keys])
-        .where(lengths_fit & ((la + lb) * num <= num + den))
-        .select("left_id", "right_id")
-    )
-    return by_pairs.unionByName(by_tokens).distinct()
+    return sharing(1).unionByName(sharing(2)).unionByName(sharing(MANY)).distinct()
 
 
 def _verified(cand: DataFrame, ls: DataFrame, rs: DataFrame, num: int, den: int) -> DataFrame:
     """Exact Jaccard of each candidate pair, kept when at least ``num / den``."""
-    ga = ls.select(F.col("id").alias("left_id"), F.col("g").alias("ga"))
-    gb = rs.select(F.col("id").alias("right_id"), F.col("g").alias("gb"))
+    ga = ls.select(F.col("id").alias("left_id"), F.col("g").alias("ga")).hint("merge")
+    gb = rs.select(F.col("id").alias("right_id"), F.col("g").alias("gb")).hint("merge")
     sized = cand.join(ga, "left_id").join(gb, "right_id").select(
         "left_id",
         "right_id",
@@ -177,8 +186,8 @@ def jaccard_self_join(names: DataFrame, threshold: float = 0.8, col: str = "name
     distinct = names.select(F.col(col).alias("id")).where(F.col("id").isNotNull()).distinct()
     sets = _token_sets(distinct, "id", [])
     freq = sets.select(F.explode("g").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    prefix = _probe_prefix(sets, freq, [], num, den)
-    cand = _candidates(prefix, prefix, [], num, den).where(F.col("left_id") < F.col("right_id"))
+    ordered = _in_rarity_order(sets, freq, [])
+    cand = _candidates(ordered, ordered, [], num, den).where(F.col("left_id") < F.col("right_id"))
     return _verified(cand, sets, sets, num, den).select(
         F.col("left_id").alias("name_a"), F.col("right_id").alias("name_b"), "similarity"
     )
@@ -201,5 +210,5 @@ def jaccard_join(
         .groupBy("tok")
         .agg(F.count(F.lit(1)).alias("df"))
     )
-    cand = _candidates(_probe_prefix(ls, freq, keys, num, den), _probe_prefix(rs, freq, keys, num, den), keys, num, den)
+    cand = _candidates(_in_rarity_order(ls, freq, keys), _in_rarity_order(rs, freq, keys), keys, num, den)
     return _verified(cand, ls, rs, num, den)

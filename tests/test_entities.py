@@ -234,3 +234,14 @@ def test_jaccard_self_join_matches_brute_force_at_low_threshold(spark, odd):
     got = {(r.name_a, r.name_b) for r in jaccard_self_join(df, 0.5).collect()}
     expected = {(a, b) for i, a in enumerate(names) for b in names[i + 1:] if _brute_jaccard(a, b, 1, 2)}
     assert got == expected
+
+
+def test_candidates_of_a_similarity_join_are_never_broadcast(spark, capsys):
+    from rollcall.operators.similarity import jaccard_self_join
+
+    names = spark.range(9).selectExpr("concat('a longer name ', id) name")
+    jaccard_self_join(names).explain()
+    joined = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    # Only the frequencies of trigrams may be.
+    assert any("SortMergeJoin" in line for line in joined)
+    assert all("[tok#" in line for line in joined if "Broadcast" in line)
