@@ -147,9 +147,10 @@ def wiki_state_by_day(scrapes: DataFrame) -> DataFrame:
     repeated for days without news, and late scrapes count by their own time.
     """
     day = F.expr("date_from_unix_date(cast(floor(unix_seconds(extracted_at) / 86400) as int))").alias("day")
-    known = _settled_scrapes(scrapes, "alive", "appearances")
-    state = F.max_by(F.struct("alive", "appearances"), "extracted_at").alias("now")
-    daily = known.groupBy(*PAGE, day).agg(state)
+    # The latest time comes first; of its rows, the one of the highest batch counts.
+    latest = F.max(F.struct("extracted_at", "batch", "alive", "appearances"))
+    daily = scrapes.where("extracted_at is not null").groupBy(*PAGE, day).agg(latest.alias("last"))
+    daily = daily.select(*PAGE, "day", F.struct("last.alive", "last.appearances").alias("now"))
     before = F.lag("now").over(Window.partitionBy(*PAGE).orderBy("day"))
 
     def measures(s: str) -> dict[str, Column]:

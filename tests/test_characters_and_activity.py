@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.plans import activity, jobs
+from rollcall.plans import activity, jobs, pages
 from rollcall.plans.entities import similar_characters
 from rollcall.plans.models import frequent_power_sets
 
@@ -82,3 +82,18 @@ def test_contested_names_go_to_the_review_table(spark, sf001, scratch_dir):
     jobs.correct_wiki_names(spark, sf001, f"{scratch_dir}/review")
     review = spark.read.parquet(f"{scratch_dir}/review")
     assert review.columns == ["publisher", "name_key", "candidates"] and review.where("size(candidates) < 2").isEmpty()
+
+
+def test_daily_state_takes_the_last_batch_of_the_last_scrape_in_one_step(spark, capsys):
+    rows = spark.sql(
+        "SELECT 'DC Comics' publisher, 1L page_id, timestamp'2024-03-01 08:00:00Z' extracted_at, 0 batch, 'Living Characters' alive, 9L appearances"
+        " UNION ALL SELECT 'DC Comics', 1L, timestamp'2024-03-01 09:00:00Z', 0, 'Living Characters', 7L"
+        " UNION ALL SELECT 'DC Comics', 1L, timestamp'2024-03-01 09:00:00Z', 1, 'Deceased Characters', 5L"
+        " UNION ALL SELECT 'DC Comics', 1L, NULL, 2, 'Living Characters', 3L"
+    )
+    out = pages.wiki_state_by_day(rows)
+    assert [tuple(r)[2:] for r in out.collect()] == [(1, 0, 1, 5)]
+    out.explain()
+    # Scrapes are never grouped by their time, which would sort nearly all rows once more.
+    assert "page_id#" in (plan := capsys.readouterr().out)
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "extracted_at" in line]
