@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.names import name_key
-from rollcall.sources.tables import shared_work_root
 
 PAGE = ("publisher", "page_id")
 VERSION_COLUMNS = ("name", "align", "alive", "appearances")
@@ -76,21 +75,33 @@ def character_master(characters: DataFrame, wiki: DataFrame) -> DataFrame:
     )
 
 
-def _with_neighbour(rows: DataFrame, value: str, name: str, earlier: bool) -> DataFrame:
-    """Adds ``value`` of the page's scrape just before (or after) each row, NULL if there is none.
+def _settled_scrapes(scrapes: DataFrame, *columns: str) -> DataFrame:
+    """``(publisher, page_id, hour, extracted_at, *columns)``: one row per page and time.
+
+    Of several rows at one time, the one of the highest ``batch`` counts.
+    """
+    time = F.struct("extracted_at")
+    at_once = Window.partitionBy(*PAGE, "hour").orderBy("extracted_at", "batch", *columns)
+    rows = scrapes.select(*PAGE, F.date_trunc("hour", "extracted_at").alias("hour"), "extracted_at", "batch", *columns)
+    return rows.withColumn("next", F.lead(time).over(at_once)).where(~F.col("next").eqNullSafe(time)).drop("next", "batch")
+
+
+def _changes(rows: DataFrame, state: str) -> DataFrame:
+    """The settled scrapes at which a page's ``state``, which is never NULL, is new, with the state
+    ``before`` (NULL for the page's first scrape) and the time ``until`` the next change.
 
-    Neighbours are sought within the row's hour; only the outermost row of an hour looks at
-    the nearest other hour, of which one row per page and hour is enough.
+    Changes are sought within each hour first. Only the first two and the last of an hour can
+    have neighbours in other hours that matter, so the others stay apart from their page's rows.
     """
-    order = F.asc if earlier else F.desc
-    within = Window.partitionBy(*PAGE, "hour").orderBy(order("extracted_at"))
-    across = Window.partitionBy(*PAGE).orderBy(order("hour"))
-    nearest = F.max_by(value, "extracted_at") if earlier else F.min_by(value, "extracted_at")
-    hours = rows.groupBy(*PAGE, "hour").agg(nearest.alias("edge"))
-    hours = hours.select(*PAGE, "hour", F.lag("edge").over(across).alias("outside"))
-    placed = rows.withColumn("inside", F.lag(value).over(within)).withColumn("place", F.row_number().over(within))
-    found = F.when(F.col("place") == 1, F.col("outside")).otherwise(F.col("inside"))
-    return placed.join(hours, [*PAGE, "hour"]).withColumn(name, found).drop("inside", "outside", "place")
+    in_hour = Window.partitionBy(*PAGE, "hour").orderBy("extracted_at")
+    rows = rows.withColumn("before", F.lag(state).over(in_hour)).where(~F.col(state).eqNullSafe(F.col("before")))
+    place, until = F.row_number().over(in_hour), F.lead("extracted_at").over(in_hour)
+    rows = rows.withColumns({"place": place, "until": until})
+    inner = F.when((F.col("place") > 2) & F.col("until").isNotNull(), F.col("hour"))
+    in_page = Window.partitionBy(*PAGE, "inner").orderBy("extracted_at")
+    before = F.when(F.col("place") == 1, F.lag(state).over(in_page)).otherwise(F.col("before"))
+    rows = rows.withColumn("inner", inner).withColumn("before", before).where(~F.col(state).eqNullSafe(F.col("before")))
+    return rows.withColumn("until", F.coalesce("until", F.lead("extracted_at").over(in_page))).drop("hour", "place", "inner")
 
 
 def page_history(scrapes: DataFrame) -> DataFrame:
@@ -101,17 +112,9 @@ def page_history(scrapes: DataFrame) -> DataFrame:
     Of several rows of a page at one time, the one of the highest ``batch`` counts. The last
     version of a page has no ``valid_to``.
     """
-    state = F.struct(*VERSION_COLUMNS)
-    rows = (
-        scrapes.groupBy(*PAGE, "extracted_at")
-        .agg(F.max(F.struct("batch", state.alias("state")))["state"].alias("state"))
-        .withColumn("hour", F.date_trunc("hour", "extracted_at"))
-    )
-    shared_work_root(scrapes.sparkSession)
-    seen = _with_neighbour(rows, "state", "before", earlier=True)
-    starts = seen.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before").checkpoint()
-    versions = _with_neighbour(starts, "extracted_at", "valid_to", earlier=False)
-    return versions.select(*PAGE, "state.*", F.col("extracted_at").alias("valid_from"), "valid_to")
+    states = scrapes.select(*PAGE, "extracted_at", "batch", F.struct(*VERSION_COLUMNS).alias("state"))
+    versions = _changes(_settled_scrapes(states, "state"), "state")
+    return versions.select(*PAGE, "state.*", F.col("extracted_at").alias("valid_from"), F.col("until").alias("valid_to"))
 
 
 CUBE = ("publisher", "align", "alive", "year")
@@ -133,12 +136,6 @@ def appearances_cube(wiki: DataFrame) -> DataFrame:
     return totals.select("grouped_by", *CUBE, "n_pages", "appearances")
 
 
-def _settled_scrapes(scrapes: DataFrame, *columns: str) -> DataFrame:
-    """One row per page and time; of several, the one of the highest ``batch`` counts."""
-    latest = F.max(F.struct("batch", *columns)).alias("s")
-    return scrapes.groupBy(*PAGE, "extracted_at").agg(latest).select(*PAGE, "extracted_at", *[f"s.{c}" for c in columns])
-
-
 def wiki_state_by_day(scrapes: DataFrame) -> DataFrame:
     """Pages, their status and their appearances as they stood at the end of each UTC day.
 
@@ -174,6 +171,6 @@ def wiki_state_by_day(scrapes: DataFrame) -> DataFrame:
 def status_changes(scrapes: DataFrame) -> DataFrame:
     """Scrapes whose ``alive`` differs from that of the page's scrape just before, which gives
     ``alive_before``. Scrapes without a status are passed over."""
-    rows = _settled_scrapes(scrapes, "alive", "name").where("alive is not null").withColumn("hour", F.date_trunc("hour", "extracted_at"))
-    seen = _with_neighbour(rows, "alive", "alive_before", earlier=True).where("alive != alive_before")
-    return seen.select(*PAGE, F.col("extracted_at").alias("changed_at"), "name", "alive_before", "alive")
+    rows = _settled_scrapes(scrapes, "alive", "name").where("alive is not null")
+    changes = _changes(rows, "alive").where("before is not null")
+    return changes.select(*PAGE, F.col("extracted_at").alias("changed_at"), "name", F.col("before").alias("alive_before"), "alive")
