@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollcall.sources.records import read_records
 from rollcall.sources.schemas import SOURCE_SCHEMAS, conform
 from rollcall.sources.tables import fresh_folder, read_table, write_and_read_back, write_table
 
@@ -27,18 +28,26 @@ from rollcall.sources.tables import fresh_folder, read_table, write_and_read_bac
 _EMPTY_MARK = "\ue000"
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, multi_line: bool, options: dict[str, str]) -> DataFrame:
+    """A drop with the columns of ``schema``, which are in the order of its header; all text if it is None."""
+    options = {"escape": '"', "emptyValue": _EMPTY_MARK, **options}
+    plain = spark.read.options(header=True, enforceSchema=False, **options)
+    if not multi_line:
+        return (plain.schema(schema) if schema else plain).csv(path)
+    header = read_header(spark, path)
+    schema = schema or T.StructType([T.StructField(name, T.StringType()) for name in header])
+    row = F.from_csv("record", schema.toDDL(), {**options, "multiLine": "true", "lineSep": "\n"})
+    return read_records(spark, path, header).select(row.alias("row")).select("row.*")
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(header=True, escape='"', multiLine=True).csv(path).columns
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """All columns as text, named by the header. ``multi_line`` allows quoted line breaks,
-    at the cost of reading each file in one task."""
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("emptyValue", _EMPTY_MARK)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    """All columns as text, named by the header. ``multi_line`` allows quoted line breaks, at the
+    cost of reading the drop once more to find where its records begin."""
+    raw = _read(spark, path, None, multi_line, {"mode": "FAILFAST"})
     return raw.select(
         *[F.when(F.col(f"`{c}`") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
@@ -58,8 +67,8 @@ def _load(text: DataFrame, schema: T.StructType, path: str) -> tuple[int, int]:
 
 def ingest_sources(spark: SparkSession, drops: Mapping[str, str], target: str, multi_line: bool = True) -> DataFrame:
     """Loads each source's drop into ``{target}/{source}``, replacing the old table, and
-    reports (source, rows_read, rows_written). Without ``multi_line``, for drops whose fields
-    hold no line breaks, large files are split among tasks."""
+    reports (source, rows_read, rows_written). Drops whose fields hold no line breaks load faster
+    without ``multi_line``."""
     rows = [
         (source, *_load(read_csv_text(spark, path, multi_line), SOURCE_SCHEMAS[source], f"{target.rstrip('/')}/{source}"))
         for source, path in drops.items()
