@@ -94,20 +94,12 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, multi
     ``too few fields``, ``too many fields`` or ``wrong type``. A quote that is never closed takes
     the rest of its file into one record, or only its line without ``multi_line``.
     """
-    header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    header = read_header(spark, path)
     declared = {f.name.lower(): f.dataType for f in schema.fields}
     fields = [T.StructField(name, declared.get(name.lower(), T.StringType())) for name in header]
-    rows = (
-        spark.read.schema(T.StructType([*fields, T.StructField(_DAMAGED, T.StringType())]))
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("emptyValue", _EMPTY_MARK)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _DAMAGED)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    damaged = T.StructField(_DAMAGED, T.StringType())
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED}
+    rows = _read(spark, path, T.StructType([*fields, damaged]), multi_line, options)
     record = F.col(f"`{_DAMAGED}`")
     n_fields = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, "$1"), F.lit(",")) + 1
     outcome = (

@@ -1,4 +1,6 @@
-from rollcall.sources.csv import ingest_damaged
+from pyspark.sql import functions as F
+
+from rollcall.sources.csv import ingest_damaged, read_csv_records
 from rollcall.sources.schemas import SOURCE_SCHEMAS
 from rollcall.sources.tables import read_table
 
@@ -43,3 +45,17 @@ def test_a_later_drop_replaces_the_tables(spark, scratch_dir):
     assert _load(spark, scratch_dir, [*_GOOD]) == {"loaded": 4}
     assert read_table(spark, f"{scratch_dir}/aside").isEmpty()
     assert _load(spark, scratch_dir, []) == {}
+
+
+def test_large_damaged_drops_are_split_between_records(spark, scratch_dir):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        counts = _load(spark, scratch_dir, [*_DAMAGED, *_GOOD] * 30)
+        assert counts == {"loaded": 120, "wrong type": 60, "too few fields": 60, "too many fields": 60}
+        records = read_csv_records(spark, f"{scratch_dir}/drop.csv", SOURCE_SCHEMAS["dc_data"])
+        assert records.select(F.spark_partition_id()).distinct().count() > 10
+        aside = read_table(spark, f"{scratch_dir}/aside")
+        assert {r["record"]: r["outcome"] for r in aside.collect()} == _DAMAGED
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
