@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.sources.csv import read_csv_text
+from rollcall.sources.csv import ingest_untyped, read_csv_text
 from rollcall.sources.records import ends_inside, read_records
 
 
@@ -46,3 +46,19 @@ def test_every_file_needs_the_same_header(spark, scratch_dir):
             out.write(f"{header}\n1,2\n")
     with pytest.raises(Exception, match="header"):
         read_csv_text(spark, scratch_dir).collect()
+
+
+def test_types_are_found_over_all_parts_of_a_file(spark, scratch_dir):
+    rows = [f'{i},"two\nlines",{i}' for i in range(2000)] + ['2000,"",∞']
+    with open(f"{scratch_dir}/drop.csv", "w") as out:
+        out.write("\n".join(["id,text,score", *rows]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = ingest_untyped(spark, {"drop": f"{scratch_dir}/drop.csv"}, f"{scratch_dir}/tables").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert {r["column_name"]: r["column_type"] for r in found} == {"id": "BIGINT", "text": "STRING", "score": "STRING"}
+    loaded = spark.read.parquet(f"{scratch_dir}/tables/drop")
+    assert loaded.count() == 2001 and loaded.where("text = 'two\nlines' and score = id").count() == 2000
+    assert len(loaded.inputFiles()) > 10
