@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.plans.refresh import build_and_publish
 from rollcall.sources.csv import ingest_untyped, read_csv_text
 from rollcall.sources.records import ends_inside, read_records
+from rollcall.sources.schemas import SOURCE_SCHEMAS
 
 
 def _quoted(text):
@@ -62,3 +64,24 @@ def test_types_are_found_over_all_parts_of_a_file(spark, scratch_dir):
     loaded = spark.read.parquet(f"{scratch_dir}/tables/drop")
     assert loaded.count() == 2001 and loaded.where("text = 'two\nlines' and score = id").count() == 2000
     assert len(loaded.inputFiles()) > 10
+
+
+def test_large_drops_are_published_by_several_tasks(spark, scratch_dir):
+    drops = {source: f"{scratch_dir}/{source}.csv" for source in SOURCE_SCHEMAS}
+    for source, path in drops.items():
+        names = SOURCE_SCHEMAS[source].names
+        filled = {"page_id": "{0}", "name": '"Storm\n({0})"', "appearances": "1"}
+        record = ",".join(filled.get(name, "") for name in names)
+        with open(path, "w") as out:
+            out.write("\n".join([",".join(names), *[record.format(i) for i in range(2000 if source == "dc_data" else 1)]]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = build_and_publish(spark, drops, f"{scratch_dir}/tables", f"{scratch_dir}/published").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    counts = {r["node"]: (r["row_count"], r["published_rows"]) for r in rows}
+    assert counts["dc_data"] == (2000, 2000) and counts["marvel_data"] == (1, 1)
+    loaded = spark.read.parquet(f"{scratch_dir}/tables/dc_data")
+    assert loaded.where("name = concat('Storm\n(', page_id, ')')").count() == 2000
+    assert len(loaded.inputFiles()) > 10
